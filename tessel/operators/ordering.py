@@ -50,3 +50,26 @@ def positions(df: DataFrame, groups: list[str], order: list[str], name: str = "p
     """0-based position of each row in ascending ``order`` within its group."""
     out = running_sums(df.withColumn("_one", F.lit(1)), groups, order, {"_one": "_pos1"}, ranges)
     return out.withColumn(name, F.col("_pos1") - 1).drop("_one", "_pos1")
+
+
+def running_max(df: DataFrame, groups: list[str], order: list[str], columns: dict[str, str],
+                ranges: int = DEFAULT_RANGES) -> DataFrame:
+    """Add inclusive running maxima (nulls ignored) in ascending ``order`` within each group.
+
+    Works like ``running_sums``: a window inside each value range, plus the
+    maximum of all earlier ranges, so a hot group is spread over many tasks.
+    ``columns`` maps an input column (any orderable type, structs included) to
+    the name of its running maximum.
+    """
+    key = order[0]
+    keyed = df.withColumn("_k", F.unix_micros(F.col(key).cast("timestamp")).cast("double")
+                          if dict(df.dtypes)[key] in ("timestamp", "timestamp_ntz") else F.col(key).cast("double"))
+    staged = _range_ids(keyed, groups, "_k", ranges)
+    totals = staged.groupBy(*groups, "_rid").agg(*[F.max(c).alias(f"_t_{c}") for c in columns])
+    before = Window.partitionBy(*groups).orderBy("_rid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*groups, "_rid", *[F.max(f"_t_{c}").over(before).alias(f"_o_{c}") for c in columns])
+    inside = Window.partitionBy(*groups, "_rid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = staged.join(offsets, [*groups, "_rid"], "left")
+    for c, name in columns.items():
+        out = out.withColumn(name, F.greatest(F.max(c).over(inside), F.col(f"_o_{c}")))
+    return out.drop("_k", "_rid", *[f"_o_{c}" for c in columns])
