@@ -142,12 +142,15 @@ def multiclass_report(df: DataFrame, actual: str = "actual", predicted: str = "p
         (F.sum(F.col("precision") * F.col("support")) / F.first("_N")).alias("wp"),
         (F.sum(F.col("recall") * F.col("support")) / F.first("_N")).alias("wr"),
         (F.sum(F.col("f1") * F.col("support")) / F.first("_N")).alias("wf"))
-    extra = summary.select(F.inline(F.array(
-        F.struct(F.lit("accuracy").alias("label"), F.lit(None).cast("double").alias("precision"),
-                 F.lit(None).cast("double").alias("recall"), ratio(F.col("_T"), F.col("_N")).alias("f1"),
-                 F.col("_N").cast("long").alias("support")),
-        F.struct(F.lit("macro avg"), F.col("mp"), F.col("mr"), F.col("mf"), F.col("_N").cast("long")),
-        F.struct(F.lit("weighted avg"), F.col("wp"), F.col("wr"), F.col("wf"), F.col("_N").cast("long")))))
+    names = ["label", "precision", "recall", "f1", "support"]
+    summary_rows = [
+        ["accuracy", F.lit(None).cast("double"), F.lit(None).cast("double"), ratio(F.col("_T"), F.col("_N")), F.col("_N")],
+        ["macro avg", F.col("mp"), F.col("mr"), F.col("mf"), F.col("_N")],
+        ["weighted avg", F.col("wp"), F.col("wr"), F.col("wf"), F.col("_N")],
+    ]
+    extra = summary.select(F.inline(F.array(*[
+        F.struct(F.lit(r[0]).alias("label"), *[v.cast("long" if n == "support" else "double").alias(n)
+                                               for n, v in zip(names[1:], r[1:])]) for r in summary_rows])))
     return label_rows.unionByName(extra)
 
 
