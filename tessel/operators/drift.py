@@ -65,18 +65,25 @@ def psi(baseline: DataFrame, production: DataFrame, keys: list[str] | None = Non
     """
     keys = keys or []
     bounds = histogram_bounds(baseline, bins)
-    b_counts = (baseline.join(bounds, "feature")
-                .groupBy("feature", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
-                .agg(F.count(F.lit(1)).alias("b_count")))
     p_binned = production.join(bounds.select("feature", "lo", "hi"), "feature", "left")
     p_counts = (p_binned.groupBy(*keys, "feature",
                                  equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
-                .agg(F.count(F.lit(1)).alias("p_count")))
-    p_totals = p_counts.groupBy(*keys, "feature").agg(F.sum("p_count").alias("production_n"))
+                .agg(F.count(F.lit(1)).alias("n")))
+    return psi_from_counts(baseline, p_counts, keys, bins, bounds)
+
+
+def psi_from_counts(baseline: DataFrame, p_counts: DataFrame, keys: list[str], bins: int = 10,
+                    bounds: DataFrame | None = None) -> DataFrame:
+    """PSI from production bin counts ``(keys..., feature, bin, n)``; a null bin is a value outside the span."""
+    bounds = bounds if bounds is not None else histogram_bounds(baseline, bins)
+    b_counts = (baseline.join(bounds, "feature")
+                .groupBy("feature", equal_width_bin(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"))
+                .agg(F.count(F.lit(1)).alias("b_count")))
+    p_totals = p_counts.groupBy(*keys, "feature").agg(F.sum("n").alias("production_n"))
     grid = (p_totals.join(bounds.select("feature", "baseline_n"), "feature", "inner")
             .withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins)))))
     shares = (grid.join(b_counts, ["feature", "bin"], "left")
-              .join(p_counts.where(F.col("bin").isNotNull()), [*keys, "feature", "bin"], "left")
+              .join(p_counts.where(F.col("bin").isNotNull()).withColumnRenamed("n", "p_count"), [*keys, "feature", "bin"], "left")
               .select(*keys, "feature", "baseline_n", "production_n",
                       (F.coalesce("b_count", F.lit(0)) / F.col("baseline_n")).alias("r"),
                       (F.coalesce("p_count", F.lit(0)) / F.col("production_n")).alias("p"))
