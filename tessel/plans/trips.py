@@ -368,3 +368,14 @@ def join_trip_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return j.select("prediction_id", "trip_id", "predicted_eta_mins", F.coalesce("_m", F.lit(False)).alias("matched"),
                     "actual_eta", "weather_actual", "customer_accepted", "rerouted",
                     (F.col("actual_eta") - F.col("predicted_eta_mins")).alias("eta_error"))
+
+
+def nearest_neighbours(spark: SparkSession, root: str, k: int = 5, metric: str = "euclidean") -> DataFrame:
+    """For every trip prediction, the k other predictions whose origin points are nearest."""
+    from tessel.operators.neighbours import knn
+
+    p = Tables(spark, root).trip_predictions.select(
+        "prediction_id", F.try_element_at("origin", F.lit(1)).alias("lat"), F.try_element_at("origin", F.lit(2)).alias("lng"))
+    pts = p.dropna(subset=["lat", "lng"])
+    return knn(pts, "prediction_id", ["lat", "lng"], k, metric).select(
+        "prediction_id", "rank", "neighbour_id", "distance")
