@@ -74,7 +74,7 @@ def yeo_johnson_expr(x: F.Column, lam: float) -> F.Column:
 
 
 def fit_yeo_johnson(fit: DataFrame, column: str, lo: float = -5.0, hi: float = 5.0,
-                    points: int = 41, rounds: int = 7) -> float:
+                    points: int = 17, rounds: int = 10) -> float:
     """Lambda maximising the Yeo-Johnson log-likelihood, by refining a grid.
 
     Every round evaluates a grid of lambdas in one aggregate over the fit rows

@@ -21,12 +21,17 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Local sessions run every task in the driver JVM.
+LOCAL_DRIVER_MEMORY = "8g"
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """A session with the recommended settings; used by tests and local runs."""
     builder = SparkSession.builder.master(master).appName("tessel")
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master.startswith("local"):
+        conf["spark.driver.memory"] = LOCAL_DRIVER_MEMORY
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
