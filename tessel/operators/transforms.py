@@ -74,14 +74,22 @@ def yeo_johnson_expr(x: F.Column, lam: float) -> F.Column:
 
 
 def fit_yeo_johnson(fit: DataFrame, column: str, lo: float = -5.0, hi: float = 5.0,
-                    points: int = 17, rounds: int = 10) -> float:
+                    points: int = 17, rounds: int = 8) -> float:
     """Lambda maximising the Yeo-Johnson log-likelihood, by refining a grid.
 
     Every round evaluates a grid of lambdas in one aggregate over the fit rows
     (population variance of the transformed values per lambda), then narrows
     the grid around the best one.
     """
-    vals = fit.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
+    # Every round scans the same fit values, so they are kept in memory meanwhile.
+    vals = fit.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull()).persist()
+    try:
+        return _refine_yeo_johnson(vals, lo, hi, points, rounds)
+    finally:
+        vals.unpersist()
+
+
+def _refine_yeo_johnson(vals: DataFrame, lo: float, hi: float, points: int, rounds: int) -> float:
     base = vals.agg(F.count(F.lit(1)).alias("n"),
                     F.sum(F.signum("x") * F.log1p(F.abs("x"))).alias("s")).first()
     n, s = base["n"], base["s"]

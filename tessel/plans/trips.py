@@ -379,3 +379,29 @@ def nearest_neighbours(spark: SparkSession, root: str, k: int = 5, metric: str =
     pts = p.dropna(subset=["lat", "lng"])
     return knn(pts, "prediction_id", ["lat", "lng"], k, metric).select(
         "prediction_id", "rank", "neighbour_id", "distance")
+
+
+def density_cluster(spark: SparkSession, root: str, min_cluster_size: int = 15, eps: float | None = None) -> DataFrame:
+    """Density-based clusters of at least 15 trips on standardised (traffic density, actual ETA); noise is -1.
+
+    Without an explicit eps, the radius is the one within which a point of
+    average density expects twice min_cluster_size neighbours, over the central
+    98% span of each standardised feature.
+    """
+    import math
+
+    from tessel.operators.density import dbscan
+
+    cols = ["traffic_density", "actual_eta"]
+    t = _trips(spark, root).select("trip_id", *[F.col(c).cast("double").alias(c) for c in cols]).dropna()
+    stats = t.agg(F.count(F.lit(1)).alias("n"),
+                  *[x for c in cols for x in (F.avg(c).alias(f"m_{c}"), F.stddev_pop(c).alias(f"s_{c}"))]).first()
+    z = t.select(F.col("trip_id").alias("id"),
+                 *[((F.col(c) - stats[f"m_{c}"]) / (stats[f"s_{c}"] or 1.0)).alias(c) for c in cols])
+    if eps is None:
+        spans = z.agg(*[F.percentile_approx(c, [0.01, 0.99], 10000).alias(c) for c in cols]).first()
+        area = math.prod(max(spans[c][1] - spans[c][0], 1e-9) for c in cols)
+        density = max(stats["n"], 1) / area
+        eps = math.sqrt(2 * min_cluster_size / (math.pi * density))
+    out = dbscan(z, cols, eps, min_points=min_cluster_size, min_cluster_size=min_cluster_size)
+    return out.select(F.col("id").alias("trip_id"), "cluster")
