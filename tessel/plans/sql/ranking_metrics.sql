@@ -2,7 +2,7 @@
 WITH r AS (SELECT DISTINCT * FROM prediction_logs WHERE actual_via_chosen IS NOT NULL),
 pos AS (
   SELECT model_version,
-         list_position(list_filter([via_rank1, via_rank2, via_rank3], x -> x IS NOT NULL), actual_via_chosen) AS p
+         list_position(list_filter([via_rank1, via_rank2, via_rank3], lambda x: x IS NOT NULL), actual_via_chosen) AS p
   FROM r
 )
 SELECT model_version, count(*)::BIGINT AS n,
