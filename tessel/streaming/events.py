@@ -106,14 +106,26 @@ def stream_latest_features(spark: SparkSession, root: str, out: str | None = Non
     checkpoint across batches and restarts.
     """
     out = out or run_dir(spark, "latest_features")
-    records = route_events(read_events(spark, f"{root}/feature_events.parquet"))
-    latest = records.groupBy("feature_key").agg(
-        F.max(F.struct("updated_at", "event_id", "traffic_density", "incident_count", "condition", "severity",
-                       "ttl_seconds")).alias("r"),
-        F.max("arrival_time").alias("last_arrival"))
+    events = (read_events(spark, f"{root}/feature_events.parquet")
+              .withWatermark("arrival_time", "1 hour").dropDuplicatesWithinWatermark(["event_id"]))
+    kept = F.col("event_type").isin(*TTL_SECONDS) & F.col("region").isNotNull()
+    is_t = F.col("event_type") == "traffic_update"
+    traffic = F.from_json("payload", TRAFFIC_SCHEMA)
+    weather = F.from_json("payload", WEATHER_SCHEMA)
+    record = F.struct(
+        F.col("event_time").alias("updated_at"), "event_id",
+        F.when(is_t, traffic["density"]).alias("traffic_density"), F.when(is_t, traffic["incidents"]).alias("incident_count"),
+        F.when(~is_t, weather["condition"]).alias("condition"), F.when(~is_t, weather["severity"]).alias("severity"),
+        F.when(is_t, 300).otherwise(600).alias("ttl_seconds"))
+    # Ignored event types share a null key: they add nothing but their arrival time, which sets as_of.
+    keyed = events.select(
+        F.when(kept, F.concat(F.when(is_t, "traffic:").otherwise("weather:"), F.col("region"))).alias("feature_key"),
+        F.when(kept, record).alias("record"), "arrival_time")
+    latest = keyed.groupBy("feature_key").agg(F.max("record").alias("r"), F.max("arrival_time").alias("last_arrival"))
     run_upserts(latest, f"{out}/state", f"{out}/checkpoint")
-    state = latest_upserts(spark, f"{out}/state", ["feature_key"])
-    as_of = state.agg(F.max("last_arrival").alias("_as_of"))
+    everything = latest_upserts(spark, f"{out}/state", ["feature_key"])
+    as_of = everything.agg(F.max("last_arrival").alias("_as_of"))
+    state = everything.where(F.col("feature_key").isNotNull())
     expires = F.col("r.updated_at") + F.make_interval(secs=F.col("r.ttl_seconds"))
     return state.crossJoin(as_of).select(
         "feature_key", F.col("r.event_id").alias("event_id"), F.col("r.traffic_density").alias("traffic_density"),

@@ -180,3 +180,17 @@ def test_trip_statistics_against_numpy(spark, root, name):
         vals = np.sort(np.linalg.eigvalsh(np.cov(rows.to_numpy().T)))[::-1]
         assert np.allclose(out.sort_values("component").eigenvalue.to_numpy(), vals, rtol=1e-6)
         assert math.isclose(out.explained_ratio.sum(), 1.0, rel_tol=1e-9)
+
+
+def test_latest_features_stream_equals_batch(spark, root):
+    got = {r["feature_key"]: r for r in events.stream_latest_features(spark, root).collect()}
+    ev = read_table(spark, root, "feature_events").dropDuplicates(["event_id"]).toPandas()
+    as_of = ev.arrival_time.max()
+    kept = ev[ev.event_type.isin(["traffic_update", "weather_update"]) & ev.region.notna()].copy()
+    kept["key"] = kept.event_type.map({"traffic_update": "traffic:", "weather_update": "weather:"}) + kept.region
+    latest = kept.sort_values(["event_time", "event_id"]).groupby("key").tail(1).set_index("key")
+    assert set(got) == set(latest.index)
+    for key, row in latest.iterrows():
+        ttl = 300 if row.event_type == "traffic_update" else 600
+        assert got[key]["event_id"] == row.event_id
+        assert got[key]["is_live"] == (row.event_time + np.timedelta64(ttl, "s") > as_of)
