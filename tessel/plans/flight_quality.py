@@ -22,7 +22,7 @@ def _feature_names(spark: SparkSession, features: list[str]) -> DataFrame:
 
 
 def _sides(spark: SparkSession, root: str, features: list[str], cutoff: str, value_type: str = "double"):
-    flights = clean_flights(Tables(spark, root).flights).withColumn(
+    flights = clean_flights(Tables(spark, root).flights, ["departure_time", *features]).withColumn(
         "time_bucket", time_bucket_of_hour(F.hour("departure_time")))
     long = drift.unpivot_features(flights, features, keys=["departure_time"], value_type=value_type)
     before = F.col("departure_time") < local_time(cutoff)
@@ -64,7 +64,7 @@ def chi_square_drift(spark: SparkSession, root: str, cutoff: str = DEFAULT_CUTOF
 
 def profile(spark: SparkSession, root: str) -> DataFrame:
     """Descriptive statistics of each numeric flight column."""
-    flights = clean_flights(Tables(spark, root).flights)
+    flights = clean_flights(Tables(spark, root).flights, NUMERIC_FLIGHT_FEATURES)
     return profile_long(drift.unpivot_features(flights, NUMERIC_FLIGHT_FEATURES), NUMERIC_FLIGHT_FEATURES)
 
 

@@ -18,12 +18,16 @@ from tessel.sources.sinks import overwrite_table
 from tessel.sources.tables import Tables, clean_flights, weather_once
 
 
+AIRPORT_INPUTS = ["origin", "departure_time", "status", "actual_delay_mins", "taxi_out_mins", "gates_in_use"]
+ROUTE_INPUTS = ["origin", "destination", "via_airport", "departure_time", "status", "actual_delay_mins"]
+
+
 def gold_airports(t: Tables) -> DataFrame:
-    return ff.airport_features(clean_flights(t.flights), weather_once(t.weather_reports), t.airports)
+    return ff.airport_features(clean_flights(t.flights, AIRPORT_INPUTS), weather_once(t.weather_reports), t.airports)
 
 
 def gold_routes(t: Tables, sector_capacity: float = ff.DEFAULT_SECTOR_CAPACITY) -> DataFrame:
-    return ff.route_features(clean_flights(t.flights), t.airspace_entries, t.airports, sector_capacity)
+    return ff.route_features(clean_flights(t.flights, ROUTE_INPUTS), t.airspace_entries, t.airports, sector_capacity)
 
 
 def airport_feature_build(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -42,18 +46,20 @@ def route_feature_build(spark: SparkSession, root: str, out: str | None = None,
 def congestion_score(spark: SparkSession, root: str) -> DataFrame:
     """Per flight, the weighted congestion target."""
     t = Tables(spark, root)
-    return ff.congestion_score(clean_flights(t.flights), gold_airports(t), gold_routes(t))
+    flights = clean_flights(t.flights, ["origin", "destination", "via_airport", "departure_time", "actual_delay_mins"])
+    return ff.congestion_score(flights, gold_airports(t), gold_routes(t))
 
 
 def arrival_stats(spark: SparkSession, root: str) -> DataFrame:
     """Airport features keyed by destination airport and time bucket."""
     t = Tables(spark, root)
-    return ff.arrival_stats(clean_flights(t.flights), weather_once(t.weather_reports), t.airports)
+    flights = clean_flights(t.flights, ["destination", "departure_time", "status", "actual_delay_mins"])
+    return ff.arrival_stats(flights, weather_once(t.weather_reports), t.airports)
 
 
 def airline_rates(spark: SparkSession, root: str) -> DataFrame:
     """On-time and cancelled share per airline."""
-    return ff.airline_rates(clean_flights(Tables(spark, root).flights))
+    return ff.airline_rates(clean_flights(Tables(spark, root).flights, ["flight_number", "status"]))
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +71,7 @@ def calendar_features(spark: SparkSession, root: str) -> DataFrame:
 def aircraft_features(spark: SparkSession, root: str) -> DataFrame:
     """Seats, size class and size code of each flight's aircraft type."""
     t = Tables(spark, root)
-    return ff.aircraft_features(clean_flights(t.flights), t.aircraft_types)
+    return ff.aircraft_features(clean_flights(t.flights, ["aircraft_type"]), t.aircraft_types)
 
 
 def candidate_routes(spark: SparkSession, root: str) -> DataFrame:

@@ -53,22 +53,23 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, columns: list[str])
     return df.groupBy(key).agg(packed).select(key, *[F.col(f"_r.{c}").alias(c) for c in [order_col] + rest]).select(*columns)
 
 
-def clean_flights(flights: DataFrame) -> DataFrame:
+def clean_flights(flights: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Latest-ingested record per flight_id with normalised values.
 
     flight_number trimmed and upper-cased, status trimmed and lower-cased, NaN
-    in a double column turned into null. remarks are dropped.
+    in a double column turned into null. remarks are dropped. ``columns`` limits
+    the record to what the caller needs, so the scan reads only those columns
+    (the record is packed into one aggregate, which column pruning cannot see into).
     """
-    latest = latest_per_key(flights.select(*FLIGHT_COLUMNS), "flight_id", "ingested_at", FLIGHT_COLUMNS)
-    return latest.select(
-        "flight_id",
-        F.upper(F.trim("flight_number")).alias("flight_number"),
-        "origin", "destination", "via_airport", "aircraft_type", "departure_time",
-        norm_text("status").alias("status"),
-        nan_to_null("actual_delay_mins").alias("actual_delay_mins"),
-        nan_to_null("taxi_out_mins").alias("taxi_out_mins"),
-        "gates_in_use", "ingested_at",
-    )
+    wanted = [c for c in FLIGHT_COLUMNS if columns is None or c in columns or c in ("flight_id", "ingested_at")]
+    latest = latest_per_key(flights.select(*wanted), "flight_id", "ingested_at", wanted)
+    normalise = {
+        "flight_number": F.upper(F.trim("flight_number")),
+        "status": norm_text("status"),
+        "actual_delay_mins": nan_to_null("actual_delay_mins"),
+        "taxi_out_mins": nan_to_null("taxi_out_mins"),
+    }
+    return latest.select(*[normalise[c].alias(c) if c in normalise else F.col(c) for c in wanted])
 
 
 def once_per_key(df: DataFrame, key: str) -> DataFrame:
