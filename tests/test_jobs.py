@@ -194,3 +194,34 @@ def test_latest_features_stream_equals_batch(spark, root):
         ttl = 300 if row.event_type == "traffic_update" else 600
         assert got[key]["event_id"] == row.event_id
         assert got[key]["is_live"] == (row.event_time + np.timedelta64(ttl, "s") > as_of)
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, root):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="stream-restart-")
+    first = events.stream_route_events(spark, root, out=out).count()
+    again = events.stream_route_events(spark, root, out=out).count()
+    assert first == again > 0
+
+
+def test_outcome_merge_in_place_touches_only_its_partitions(spark, root):
+    import os
+    import tempfile
+    log_path = os.path.join(tempfile.mkdtemp(prefix="log-"), "log")
+    log = (read_table(spark, root, "prediction_logs").dropDuplicates(["log_id"])
+           .withColumn("predicted_date", F.to_date("predicted_at")))
+    log.write.partitionBy("predicted_date").parquet(log_path)
+
+    def stamps():
+        return {d: os.path.getmtime(os.path.join(log_path, d)) for d in os.listdir(log_path) if d.startswith("predicted_date=")}
+
+    before = stamps()
+    flights = read_table(spark, root, "flights")
+    as_of = "2024-12-31 00:00:00"
+    updated = monitoring.merge_outcomes_in_place(spark, log_path, flights, as_of)
+    after = stamps()
+    touched = {d for d in before if after.get(d) != before[d]}
+    assert updated > 0 and 0 < len(touched) < len(before)
+    merged = spark.read.parquet(log_path)
+    assert merged.count() == log.count()
+    assert monitoring.merge_outcomes_in_place(spark, log_path, flights, as_of) == 0
