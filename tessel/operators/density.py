@@ -36,15 +36,25 @@ def eps_pairs(points: DataFrame, coords: list[str], eps: float) -> DataFrame:
 
 def dbscan(points: DataFrame, coords: list[str], eps: float, min_points: int, min_cluster_size: int = 1,
            max_rounds: int = 60) -> DataFrame:
-    """Cluster label per point id (a string or number column ``id``); -1 is noise."""
+    """Cluster label per point id (a string or number column ``id``); -1 is noise.
+
+    Points with identical coordinates are collapsed first into one weighted
+    point, so a value shared by a large share of the rows adds one point to the
+    neighbour join, not a quadratic number of pairs.
+    """
     spark = points.sparkSession
     work = run_dir(spark, "dbscan")
+    grouped = points.groupBy(*coords).agg(F.min("id").alias("pid"), F.count(F.lit(1)).alias("weight"))
+    grouped.write.parquet(f"{work}/distinct")
+    distinct = spark.read.parquet(f"{work}/distinct")
     pairs_path = f"{work}/pairs"
-    eps_pairs(points, coords, eps).write.parquet(pairs_path)
+    eps_pairs(distinct.withColumnRenamed("pid", "id"), coords, eps).write.parquet(pairs_path)
     pairs = spark.read.parquet(pairs_path)
-    degree = pairs.groupBy("a").agg(F.count(F.lit(1)).alias("_deg"))
-    core = (points.select("id").join(degree.withColumnRenamed("a", "id"), "id", "left")
-            .where(F.coalesce("_deg", F.lit(0)) + 1 >= min_points).select("id"))
+    weights = distinct.select(F.col("pid").alias("b"), F.col("weight").alias("_wb"))
+    around = pairs.join(weights, "b").groupBy("a").agg(F.sum("_wb").alias("_around"))
+    core = (distinct.join(around.withColumnRenamed("a", "pid"), "pid", "left")
+            .where(F.col("weight") + F.coalesce("_around", F.lit(0)) >= min_points)
+            .select(F.col("pid").alias("id")))
     core_path = f"{work}/core"
     core.write.parquet(core_path)
     core = spark.read.parquet(core_path)
@@ -69,8 +79,10 @@ def dbscan(points: DataFrame, coords: list[str], eps: float, min_points: int, mi
     border = (pairs.join(labels.withColumnRenamed("id", "b"), "b")
               .join(labels.select(F.col("id").alias("a")), "a", "left_anti")
               .groupBy("a").agg(F.min("label").alias("label")).withColumnRenamed("a", "id"))
-    assigned = labels.unionByName(border)
-    sizes = assigned.groupBy("label").agg(F.count(F.lit(1)).alias("_size")).where(F.col("_size") >= min_cluster_size)
+    assigned = labels.unionByName(border).withColumnRenamed("id", "pid")
+    weighted = distinct.select("pid", "weight").join(assigned, "pid")
+    sizes = weighted.groupBy("label").agg(F.sum("weight").alias("_size")).where(F.col("_size") >= min_cluster_size)
     numbered = sizes.withColumn("cluster", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
-    return (points.select("id").join(assigned, "id", "left").join(numbered, "label", "left")
+    by_point = distinct.select(*coords, "pid").join(assigned, "pid", "left").join(numbered, "label", "left")
+    return (points.join(by_point, coords, "left")
             .select("id", F.coalesce("cluster", F.lit(-1)).alias("cluster")))

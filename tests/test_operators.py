@@ -181,3 +181,56 @@ def test_knn_matches_brute_force(spark, metric):
             nid, gd = got[(i, rank)]
             assert math.isclose(gd, dist, abs_tol=1e-9)
             assert nid == j or math.isclose(float(d[nid]), dist, abs_tol=1e-9)
+
+
+def test_dbscan_matches_brute_force(spark):
+    from tessel.operators.density import dbscan
+
+    rng = np.random.default_rng(5)
+    pts = np.vstack([rng.normal(0, 0.3, size=(40, 2)), rng.normal(4, 0.3, size=(30, 2)),
+                     np.repeat([[8.0, 8.0]], 12, axis=0), rng.uniform(-6, 12, size=(15, 2))])
+    ids = [f"p{i:03d}" for i in range(len(pts))]
+    df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in zip(ids, pts)], "id string, x double, y double")
+    eps, min_points = 0.5, 5
+    got = {r["id"]: r["cluster"] for r in dbscan(df, ["x", "y"], eps, min_points, min_cluster_size=3).collect()}
+
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(axis=2))
+    near = d <= eps
+    core = near.sum(axis=1) >= min_points
+    comp = {}
+    for i in np.flatnonzero(core):
+        if i in comp:
+            continue
+        stack, members = [i], []
+        comp[i] = i
+        while stack:
+            j = stack.pop()
+            members.append(j)
+            for k in np.flatnonzero(near[j] & core):
+                if k not in comp:
+                    comp[k] = i
+                    stack.append(k)
+        label = min(ids[m] for m in members)
+        for m in members:
+            comp[m] = label
+    want = {}
+    for i in range(len(pts)):
+        if core[i]:
+            want[ids[i]] = comp[i]
+        else:
+            labels = [comp[k] for k in np.flatnonzero(near[i] & core)]
+            want[ids[i]] = min(labels) if labels else None
+    sizes = {}
+    for v in want.values():
+        if v is not None:
+            sizes[v] = sizes.get(v, 0) + 1
+    want = {k: (v if v is not None and sizes[v] >= 3 else None) for k, v in want.items()}
+    groups_want = {}
+    for k, v in want.items():
+        groups_want.setdefault(v, set()).add(k)
+    groups_got = {}
+    for k, v in got.items():
+        groups_got.setdefault(None if v == -1 else v, set()).add(k)
+    assert groups_got.get(None, set()) == groups_want.get(None, set())
+    assert sorted(map(sorted, (g for k, g in groups_got.items() if k is not None))) == \
+        sorted(map(sorted, (g for k, g in groups_want.items() if k is not None)))
