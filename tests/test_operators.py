@@ -166,7 +166,7 @@ def test_classification_report_worked_example(spark):
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine"])
 def test_knn_matches_brute_force(spark, metric):
     rng = np.random.default_rng(11)
-    pts = np.vstack([rng.normal(size=(120, 2)), np.repeat([[0.5, 0.5]], 6, axis=0), [[40.0, -3.0]]])
+    pts = np.vstack([rng.normal(size=(120, 2)), np.repeat([[0.5, 0.5]], 15, axis=0), [[40.0, -3.0]]])
     df = spark.createDataFrame([(i, float(x), float(y)) for i, (x, y) in enumerate(pts)], "id long, x double, y double")
     got = {(r["id"], r["rank"]): (r["neighbour_id"], r["distance"]) for r in knn(df, "id", ["x", "y"], 5, metric).collect()}
     for i in range(len(pts)):
