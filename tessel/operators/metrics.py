@@ -162,3 +162,28 @@ def confusion_matrix(df: DataFrame, actual: str = "actual", predicted: str = "pr
     return (grid.join(pairs, ["actual", "predicted"], "left")
             .select("actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
 
+
+
+def multiclass_metrics(df: DataFrame, label: str, prob_cols: dict[str, str], eps: float = 1e-15) -> DataFrame:
+    """Accuracy, one-vs-rest mean AUC and multi-class log loss of class probabilities.
+
+    ``prob_cols`` maps each class value to its probability column. Each
+    one-vs-rest AUC reuses the binary AUC (ties count one half); log loss is the
+    mean of -ln of the true class's probability clipped to [eps, 1 - eps].
+    """
+    classes = list(prob_cols)
+    true_p = None
+    for c, col_name in prob_cols.items():
+        term = F.when(F.col(label) == c, F.col(col_name))
+        true_p = term if true_p is None else F.coalesce(true_p, term)
+    arr = F.array(*[F.col(prob_cols[c]) for c in classes])
+    best = F.element_at(F.array(*[F.lit(c) for c in classes]), F.array_position(arr, F.array_max(arr)).cast("int"))
+    base = df.agg(F.count(F.lit(1)).alias("n"), F.avg((best == F.col(label)).cast("double")).alias("accuracy"),
+                  (-F.avg(F.ln(F.least(F.greatest(true_p, F.lit(eps)), F.lit(1 - eps))))).alias("log_loss"))
+    aucs = [roc_auc(df.select((F.col(label) == c).cast("int").alias("y"), F.col(prob_cols[c]).alias("p")), "y", "p")
+            .select(F.col("auc").alias(f"auc_{i}")) for i, c in enumerate(classes)]
+    out = base
+    for a in aucs:
+        out = out.crossJoin(a)
+    mean_auc = sum((F.col(f"auc_{i}") for i in range(len(classes))), F.lit(0.0)) / len(classes)
+    return out.select(F.col("n").cast("long"), "accuracy", mean_auc.alias("ovr_auc"), "log_loss")

@@ -234,3 +234,14 @@ def test_dbscan_matches_brute_force(spark):
     assert groups_got.get(None, set()) == groups_want.get(None, set())
     assert sorted(map(sorted, (g for k, g in groups_got.items() if k is not None))) == \
         sorted(map(sorted, (g for k, g in groups_want.items() if k is not None)))
+
+
+def test_multiclass_metrics_closed_form(spark):
+    # Three classes; true-class probabilities 0.90, 0.51, 0.10 as in the worked log-loss example.
+    rows = [("a", 0.90, 0.05, 0.05), ("b", 0.29, 0.51, 0.20), ("c", 0.45, 0.45, 0.10)]
+    df = spark.createDataFrame(rows, "y string, pa double, pb double, pc double")
+    got = metrics.multiclass_metrics(df, "y", {"a": "pa", "b": "pb", "c": "pc"}).first()
+    assert math.isclose(got["log_loss"], (0.1054 + 0.6733 + 2.3026) / 3, abs_tol=1e-4)
+    assert math.isclose(got["accuracy"], 2 / 3)
+    # Class a: positive 0.90 beats both; class b: 0.51 beats 0.05 and 0.45; class c: 0.10 beats 0.05, loses to 0.20.
+    assert math.isclose(got["ovr_auc"], (1.0 + 1.0 + 0.5) / 3)
