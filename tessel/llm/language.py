@@ -212,12 +212,13 @@ def identify(documents: DataFrame, network: ByteGru | None) -> DataFrame:
     documents = documents.drop("lang_pred", "score")
     if network is None:
         return documents.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
-    model = documents.sparkSession.sparkContext.broadcast(network)
+    # A worker keeps one reader for all its tasks, with the words it has read.
+    reader = documents.sparkSession.sparkContext.broadcast(Reader(network))
+    names = np.array(network.languages, dtype=object)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, names = Reader(model.value), np.array(model.value.languages, dtype=object)
         for batch in text_blocks(batches):
-            share = reader.read(texts_of(batch))
+            share = reader.value.read(texts_of(batch))
             blank = np.isnan(share[:, 0])
             share = np.where(blank[:, None], 0, share)
             lang = np.where(blank, "und", names[share.argmax(axis=1)])

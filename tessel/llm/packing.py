@@ -27,7 +27,8 @@ from tessel.llm.common import numbered, read, saved, text_blocks, texts_of
 WINDOW = 2048
 # A space before a word always starts a token, so texts may be tokenised word by word.
 WORD_START = re.compile(r"(?= \S)")
-REMEMBERED = 400_000
+# Distinct words whose ids a task remembers; beyond them it starts afresh.
+REMEMBERED = 1_000_000
 
 
 class WordTokens:
@@ -50,10 +51,11 @@ class WordTokens:
             self._forget()
         new = [w for w in distinct if w not in self.known]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(i) for i in found])])
-            self.ids = np.concatenate([self.ids, np.array([x for i in found for x in i], np.uint32)])
+            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)) if found.ids else np.zeros(len(new), np.int64)
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
         word = np.array([self.known[w] for w in distinct], dtype=np.int64)[codes]
         starts, sizes = self.starts[word], self.starts[word + 1] - self.starts[word]
         ends = np.concatenate([[0], np.cumsum(sizes)])
@@ -68,15 +70,14 @@ def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 1, wi
     Returns ``doc_id``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``.
     A null text counts as empty and leaves the end id alone.
     """
-    with open(tokenizer_file) as file:
-        model = documents.sparkSession.sparkContext.broadcast(file.read())
+    # A worker keeps one copy for all its tasks, with the words it has seen.
+    words = documents.sparkSession.sparkContext.broadcast(WordTokens(Tokenizer.from_file(tokenizer_file), end_id))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokens(Tokenizer.from_str(model.value), end_id)
         for batch in text_blocks(batches):
             rows = [(doc, at, min(window, len(ids) - at), zlib.crc32(ids[at:at + window].astype("<u4").tobytes()), len(ids))
-                    for doc, ids in zip(batch.column(0).to_pylist(), words.encode(texts_of(batch)))
+                    for doc, ids in zip(batch.column(0).to_pylist(), words.value.encode(texts_of(batch)))
                     for at in range(0, len(ids), window)]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                              names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
