@@ -82,10 +82,11 @@ def settle(rows: DataFrame) -> DataFrame:
     Rows whose ``outer`` nobody shares are left out. ``open`` marks what a finer
     comparison must look at: where several ``inner`` values meet, one row of each.
     """
-    met = rows.groupBy("outer").agg(F.count("*").alias("n"), (F.min("inner") < F.max("inner")).alias("mixed")).where("n > 1").drop("n")
+    # The totals are written first: a join can split a hot key only if neither side was grouped in the same stage.
+    met = saved(rows.groupBy("outer").agg(F.count("*").alias("n"), (F.min("inner") < F.max("inner")).alias("mixed")).where("n > 1").drop("n"), "repeats")
     shared = saved(rows.join(met, "outer"), "repeats")
     place = F.struct("doc_id", "copy", "at")
-    equal = shared.groupBy("outer", "inner").agg(F.count("*").alias("n"), F.min(place).alias("earliest"))
+    equal = saved(shared.groupBy("outer", "inner").agg(F.count("*").alias("n"), F.min(place).alias("earliest")), "repeats")
     first = F.col("earliest") == place
     return saved(shared.join(equal, ["outer", "inner"]).withColumns({"again": F.col("n") > 1, "first": first})
                  .withColumn("open", F.col("mixed") & (~F.col("again") | F.col("first"))).drop("n", "earliest", "mixed", "outer", "inner"), "repeats")
