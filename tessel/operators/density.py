@@ -34,8 +34,7 @@ def eps_pairs(points: DataFrame, coords: list[str], eps: float) -> DataFrame:
     return pairs.where(dist2 <= eps * eps).select("a", "b")
 
 
-def dbscan(points: DataFrame, coords: list[str], eps: float, min_points: int, min_cluster_size: int = 1,
-           max_rounds: int = 60) -> DataFrame:
+def dbscan(points: DataFrame, coords: list[str], eps: float, min_points: int, min_cluster_size: int = 1) -> DataFrame:
     """Cluster label per point id (a string or number column ``id``); -1 is noise.
 
     Points with identical coordinates are collapsed first into one weighted
@@ -61,7 +60,7 @@ def dbscan(points: DataFrame, coords: list[str], eps: float, min_points: int, mi
     edges = (pairs.join(core.withColumnRenamed("id", "a"), "a", "left_semi")
              .join(core.withColumnRenamed("id", "b"), "b", "left_semi"))
     labels = core.select("id", F.col("id").alias("label"))
-    for r in range(max_rounds):
+    for r in itertools.count():
         # Smallest label among each core point's neighbours and itself.
         incoming = edges.join(labels.withColumnRenamed("id", "b"), "b").groupBy("a").agg(F.min("label").alias("_m"))
         step = (labels.join(incoming.withColumnRenamed("a", "id"), "id", "left")

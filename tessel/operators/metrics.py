@@ -93,11 +93,13 @@ def calibration_curve(df: DataFrame, y: str = "y", p: str = "p", bins: int = 10)
 def threshold_sweep(df: DataFrame, thresholds: list[float], y: str = "y", p: str = "p") -> DataFrame:
     """Precision, recall, F1 and error rates at each threshold (predict 1 when p > t); the best F1 marked."""
     spark = df.sparkSession
-    ts = spark.createDataFrame([(float(t),) for t in thresholds], "threshold double")
-    # Counts per distinct score; each threshold (a small broadcast side) sums the scores above it.
-    counts = score_counts(df, y, p)
+    ordered = sorted({float(t) for t in thresholds})
+    ts = spark.createDataFrame(list(enumerate(ordered)), "place int, threshold double")
+    # Scores are grouped by how many thresholds lie below them, so each threshold sums a few groups.
+    below = F.size(F.filter(F.lit(ordered), lambda t: t < F.col("score")))
+    counts = score_counts(df, y, p).groupBy(below.alias("below")).agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     tot = counts.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    above = (ts.join(counts, counts["score"] > ts["threshold"], "left")
+    above = (ts.join(counts, F.col("below") > F.col("place"), "left")
              .groupBy("threshold").agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("tp"),
                                        F.coalesce(F.sum("neg"), F.lit(0)).alias("fp")))
     m = above.crossJoin(tot)

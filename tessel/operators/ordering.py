@@ -13,19 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+# Ranges grow in number with the rows, so that none outgrows a task.
+LEAST_RANGES, ROWS_PER_RANGE = 64, 2_000_000
 
 
-def _range_ids(df: DataFrame, groups: list[str], key: str, ranges: int) -> DataFrame:
+def _range_ids(df: DataFrame, groups: list[str], key: str, ranges: int | None) -> DataFrame:
+    ranges = ranges or max(LEAST_RANGES, df.count() // ROWS_PER_RANGE)
     probs = [i / ranges for i in range(1, ranges)]
-    cuts = df.groupBy(*groups).agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("_cuts"))
+    cuts = df.groupBy(*groups).agg(F.percentile_approx(F.col(key).cast("double"), probs, max(10000, 20 * ranges)).alias("_cuts"))
     joined = df.join(cuts, groups, "left") if groups else df.crossJoin(cuts)
     rid = F.size(F.filter(F.array_distinct("_cuts"), lambda c: c < F.col(key).cast("double")))
     return joined.withColumn("_rid", rid).drop("_cuts")
 
 
 def running_sums(df: DataFrame, groups: list[str], order: list[str], sums: dict[str, str],
-                 ranges: int = DEFAULT_RANGES) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Add inclusive running sums in ascending ``order`` within each group.
 
     ``order[0]`` must be numeric or a timestamp; later columns break its ties.
@@ -46,14 +48,14 @@ def running_sums(df: DataFrame, groups: list[str], order: list[str], sums: dict[
 
 
 def positions(df: DataFrame, groups: list[str], order: list[str], name: str = "position",
-              ranges: int = DEFAULT_RANGES) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """0-based position of each row in ascending ``order`` within its group."""
     out = running_sums(df.withColumn("_one", F.lit(1)), groups, order, {"_one": "_pos1"}, ranges)
     return out.withColumn(name, F.col("_pos1") - 1).drop("_one", "_pos1")
 
 
 def running_max(df: DataFrame, groups: list[str], order: list[str], columns: dict[str, str],
-                ranges: int = DEFAULT_RANGES) -> DataFrame:
+                ranges: int | None = None) -> DataFrame:
     """Add inclusive running maxima (nulls ignored) in ascending ``order`` within each group.
 
     Works like ``running_sums``: a window inside each value range, plus the

@@ -111,3 +111,9 @@ def _refine_yeo_johnson(vals: DataFrame, lo: float, hi: float, points: int, roun
         step = (hi - lo) / (points - 1)
         lo, hi = best - step, best + step
     return 1.0 if best is None else best
+
+
+def category_bins(rows: DataFrame, columns: list[str]) -> int:
+    """Bins that trees need for the widest category column, with one more for unseen values."""
+    widest = rows.agg(*[F.count_distinct(c) for c in columns]).first()
+    return max(64, 2 + max(widest))

@@ -107,8 +107,9 @@ def write_feature_group(trips: DataFrame, version: str, group_path: str, columns
     append_partitioned(rows, group_path, ["version", "event_date"])
 
 
-OFFLINE_COLUMNS = ["trip_id", "started_at", "region", "traffic_density", "weather", "road_incidents", "actual_eta",
-                   "predicted_eta", "hour_of_day", "is_peak", "eta_error", "event_date", "version"]
+OFFLINE_COLUMNS = {"trip_id": "string", "started_at": "timestamp", "region": "string", "traffic_density": "double", "weather": "string",
+                   "road_incidents": "int", "actual_eta": "double", "predicted_eta": "double", "hour_of_day": "int", "is_peak": "boolean",
+                   "eta_error": "double", "event_date": "date", "version": "string"}
 
 
 def read_feature_group(spark: SparkSession, group_path: str, versions: list[str], start: str, end: str) -> DataFrame:
@@ -119,9 +120,9 @@ def read_feature_group(spark: SparkSession, group_path: str, versions: list[str]
     df = read_partitioned(spark, group_path)
     df = df.where(F.col("version").isin(*versions)
                   & (F.col("event_date") >= F.lit(start).cast("date")) & (F.col("event_date") < F.lit(end).cast("date")))
-    for c in OFFLINE_COLUMNS:
+    for c, kind in OFFLINE_COLUMNS.items():
         if c not in df.columns:
-            df = df.withColumn(c, F.lit(None))
+            df = df.withColumn(c, F.lit(None).cast(kind))
     return df.select(*OFFLINE_COLUMNS).withColumn("event_date", F.col("event_date").cast("date"))
 
 

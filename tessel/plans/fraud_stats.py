@@ -88,11 +88,11 @@ def information_measures(spark: SparkSession, root: str) -> DataFrame:
 
     mm = m.crossJoin(tot)
     pm = F.col("nm") / F.col("tot_all")
-    pf = F.col("nf") / F.col("tot_fraud")
-    pl = F.col("nl") / F.col("tot_legit")
+    pf = F.try_divide("nf", "tot_fraud")
+    pl = F.try_divide("nl", "tot_legit")
     agg_m = mm.agg(
         (-F.sum(plogp(pm))).alias("entropy_merchant_type"),
-        F.sum(F.when(F.col("nf") > 0, pf * F.ln(pf / pl))).alias("_kl"),
+        F.sum(F.when(F.col("nf") > 0, pf * F.ln(F.try_divide(pf, pl)))).alias("_kl"),
         F.max(F.when((F.col("nf") > 0) & (F.col("nl") == 0), F.lit(1)).otherwise(F.lit(0))).alias("_inf"),
         (-F.sum(plogp(pf))).alias("_hf"))
     joint = cells.join(m.select("merchant_type", "nm"), "merchant_type").join(lab, "is_fraud").crossJoin(tot)
@@ -120,22 +120,22 @@ def two_sample_tests(spark: SparkSession, root: str) -> DataFrame:
     ranked = running_sums(counts, [], ["value"], {"c": "_cum"})
     ranks = ranked.agg(F.sum(F.col("c1") * (F.col("_cum") - F.col("c") + (F.col("c") + 1) / 2.0)).alias("r1"),
                        F.sum(F.pow(F.col("c").cast("double"), 3) - F.col("c")).alias("ties"))
-    a = F.col("v1") / F.col("n1")
-    b = F.col("v0") / F.col("n0")
+    a = F.try_divide("v1", "n1")
+    b = F.try_divide("v0", "n0")
     se = F.sqrt(a + b)
-    df_ = F.pow(a + b, 2) / (F.pow(a, 2) / (F.col("n1") - 1) + F.pow(b, 2) / (F.col("n0") - 1))
+    df_ = F.try_divide(F.pow(a + b, 2), F.try_divide(F.pow(a, 2), F.col("n1") - 1) + F.try_divide(F.pow(b, 2), F.col("n0") - 1))
     n1, n0 = F.col("n1").cast("double"), F.col("n0").cast("double")
     n = n1 + n0
     u = F.col("r1") - n1 * (n1 + 1) / 2
-    var_u = n1 * n0 / 12.0 * ((n + 1) - F.col("ties") / (n * (n - 1)))
+    var_u = n1 * n0 / 12.0 * ((n + 1) - F.try_divide(F.col("ties"), n * (n - 1)))
     base = g.crossJoin(ranks).select(
         F.col("n1").cast("long").alias("n1"), F.col("n0").cast("long").alias("n0"),
         (F.col("m1") - F.col("m0")).alias("mean_diff"), se.alias("se"), df_.alias("df"),
-        u.alias("u_stat"), ((u - n1 * n0 / 2) / F.sqrt(var_u)).alias("_z"))
+        u.alias("u_stat"), F.try_divide(u - n1 * n0 / 2, F.sqrt(var_u)).alias("_z"))
     tq = t_quantile_udf(F.lit(0.975), F.col("df"))
     return base.select(
-        "n1", "n0", "mean_diff", (F.col("mean_diff") / F.col("se")).alias("t_stat"), "df",
-        t_two_sided_p_udf(F.col("mean_diff") / F.col("se"), F.col("df")).alias("t_p"),
+        "n1", "n0", "mean_diff", F.try_divide("mean_diff", "se").alias("t_stat"), "df",
+        t_two_sided_p_udf(F.try_divide("mean_diff", "se"), F.col("df")).alias("t_p"),
         (F.col("mean_diff") - tq * F.col("se")).alias("ci_low"), (F.col("mean_diff") + tq * F.col("se")).alias("ci_high"),
         "u_stat", normal_two_sided_p_udf(F.col("_z")).alias("u_p"))
 

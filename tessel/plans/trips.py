@@ -221,12 +221,11 @@ def mahalanobis(spark: SparkSession, root: str) -> DataFrame:
     feats = ["predicted_eta", "actual_eta", "traffic_density"]
     t = _trips(spark, root).select("trip_id", *feats).dropna(subset=feats)
     _, mean, cov = _moments(t, feats)
-    try:
-        inv = np.linalg.inv(cov)
-        if not np.all(np.isfinite(inv)) or abs(np.linalg.det(cov)) < 1e-300:
-            raise np.linalg.LinAlgError
-    except np.linalg.LinAlgError:
+    # Correlations, unlike covariances, show a linear dependence at any scale.
+    spread = np.sqrt(np.diag(cov))
+    if not np.all(spread > 0) or np.linalg.matrix_rank(cov / np.outer(spread, spread), tol=1e-9) < len(feats):
         return t.select("trip_id", F.lit(None).cast("double").alias("distance"))
+    inv = np.linalg.inv(cov)
     centred = [F.col(f) - float(mean[i]) for i, f in enumerate(feats)]
     q = sum(centred[i] * centred[j] * float(inv[i, j]) for i in range(3) for j in range(3))
     return t.select("trip_id", F.sqrt(F.greatest(q, F.lit(0.0))).alias("distance"))
@@ -259,10 +258,10 @@ def kernel_density(spark: SparkSession, root: str, points: int = 100) -> DataFra
     spread = (distinct.crossJoin(stats)
               .withColumn("j", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
               .withColumn("x", F.col("lo") + (F.col("hi") - F.col("lo")) * F.col("j") / float(points - 1)))
-    kern = F.col("c") * F.exp(-F.pow((F.col("x") - F.col("v")) / F.col("h"), 2) / 2) / float(np.sqrt(2 * np.pi))
+    kern = F.col("c") * F.exp(-F.pow(F.try_divide(F.col("x") - F.col("v"), F.col("h")), F.lit(2)) / 2) / float(np.sqrt(2 * np.pi))
     dens = spread.groupBy("j", "x", "n", "h").agg(F.sum(kern).alias("_s"))
     ok = (F.col("h") > 0) & (F.col("n") > 1)
-    return dens.select(F.col("j").cast("int"), "x", F.when(ok, F.col("_s") / (F.col("n") * F.col("h"))).alias("density"))
+    return dens.select(F.col("j").cast("int"), "x", F.when(ok, F.try_divide("_s", F.col("n") * F.col("h"))).alias("density"))
 
 
 # ---------------------------------------------------------------- cluster statistics (weather as the label)

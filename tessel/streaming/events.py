@@ -43,15 +43,13 @@ def read_events(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(path.rstrip("/") + "*")
 
 
-def route_events(events: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
-    """Online feature records keyed traffic:region or weather:region; other types ignored, re-deliveries once.
+def route_events(events: DataFrame) -> DataFrame:
+    """Online feature records keyed traffic:region or weather:region; other types ignored.
 
-    Re-deliveries repeat an event_id close in arrival time; de-duplication keeps
-    ids for ``redelivery_window`` of arrival time, which bounds its state.
+    No state is kept, so a file that lands late loses nothing. Re-delivered
+    events give equal records, which readers drop by ``event_id``.
     """
-    kept = (events.where(F.col("event_type").isin(*TTL_SECONDS) & F.col("region").isNotNull())
-            .withWatermark("arrival_time", redelivery_window)
-            .dropDuplicatesWithinWatermark(["event_id"]))
+    kept = events.where(F.col("event_type").isin(*TTL_SECONDS) & F.col("region").isNotNull())
     is_t = F.col("event_type") == "traffic_update"
     traffic = F.from_json("payload", TRAFFIC_SCHEMA)
     weather = F.from_json("payload", WEATHER_SCHEMA)
@@ -93,7 +91,7 @@ def stream_route_events(spark: SparkSession, root: str, out: str | None = None)
     out = out or run_dir(spark, "route_events")
     run_available(route_events(read_events(spark, f"{root}/feature_events.parquet")).drop("arrival_time"),
                   f"{out}/records", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/records").select(
+    return spark.read.parquet(f"{out}/records").dropDuplicates(["event_id"]).select(
         "event_id", "feature_key", "event_type", "traffic_density", F.col("incident_count").cast("int"),
         "condition", F.col("severity").cast("int"), "updated_at", F.col("ttl_seconds").cast("int"))
 
@@ -102,12 +100,11 @@ def stream_latest_features(spark: SparkSession, root: str, out: str | None = Non
     """Online store state: the latest record per key, its expiry and whether it is still live.
 
     Per-key state is the running maximum of (updated_at, event_id, record), so a
-    late event older than the current record never replaces it; it lives in the
-    checkpoint across batches and restarts.
+    late event older than the current record never replaces it and a re-delivered
+    one changes nothing; it lives in the checkpoint across batches and restarts.
     """
     out = out or run_dir(spark, "latest_features")
-    events = (read_events(spark, f"{root}/feature_events.parquet")
-              .withWatermark("arrival_time", "1 hour").dropDuplicatesWithinWatermark(["event_id"]))
+    events = read_events(spark, f"{root}/feature_events.parquet")
     kept = F.col("event_type").isin(*TTL_SECONDS) & F.col("region").isNotNull()
     is_t = F.col("event_type") == "traffic_update"
     traffic = F.from_json("payload", TRAFFIC_SCHEMA)
