@@ -60,9 +60,11 @@ class LatentSpace:
 
     def __init__(self, weights: np.ndarray, dims: int = 64):
         self.scale = np.log((1 + len(weights)) / (1 + (weights > 0).sum(axis=0))).astype(np.float32) + 1
-        scaled = weights * self.scale
-        values, vectors = np.linalg.eigh(scaled.T @ scaled)
-        self.axes = np.ascontiguousarray(vectors[:, ::-1][:, :dims]).astype(np.float32)
+        shared = np.zeros((weights.shape[1], weights.shape[1]), np.float32)
+        for lo in range(0, len(weights), 512):
+            scaled = weights[lo:lo + 512] * self.scale
+            shared += scaled.T @ scaled
+        self.axes = np.linalg.eigh(shared)[1][:, ::-1][:, :dims].astype(np.float32)
 
     def project(self, weights: np.ndarray) -> np.ndarray:
         """Vectors of length one."""
@@ -77,11 +79,11 @@ def labelled_weights(documents: DataFrame, labelled: DataFrame, label: str, limi
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_blocks(batches):
-            rows = [row.tobytes() for row in pair_weights(batch)]
+            rows = [row.tobytes() for row in pair_weights(batch).astype(np.float16)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.binary())],
                                              names=["doc_id", "label", "weights"])
 
     kind = dict(texts.dtypes)["label"]
     rows = texts.mapInArrow(weigh, f"doc_id long, label {kind}, weights binary").toPandas().sort_values(["doc_id", "weights"])
-    weights = np.frombuffer(b"".join(rows.weights), np.float32).reshape(-1, WIDTH)
+    weights = np.frombuffer(b"".join(rows.weights), np.float16).astype(np.float32).reshape(-1, WIDTH)
     return weights, rows.label.tolist()
