@@ -7,9 +7,10 @@ shared checkpoint folder and return the table as written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessel.functions.columns import nan_to_null, norm_text, safe_div, time_bucket_of_hour, utc_date
 from tessel.operators import flight_features as ff
 from tessel.operators.ranking import rank_routes
 from tessel.session import run_dir
@@ -109,3 +110,51 @@ def rank_routes_batch(spark: SparkSession, root: str) -> DataFrame:
     """Three least congested vias per route request, or a failure status."""
     t = Tables(spark, root)
     return rank_routes(parse_requests(t.route_requests), gold_airports(t), gold_routes(t))
+
+
+def _totals_known(records: DataFrame, keys: list[str]) -> DataFrame:
+    """Totals per key over the flights known on each day that the totals are asked for.
+
+    A record counts from the day it is known until a later one replaces it. Both
+    changes are summed per key and day, so the running sums walk days, not flights.
+    """
+    lasts = F.col("known_until").isNull() | (F.col("known_from") < F.col("known_until"))
+    moments = [(F.when(lasts, F.col("known_from")), 1), (F.when(lasts, F.col("known_until")), -1),
+               (F.when(F.col("latest"), F.col("departure_date")), 0)]
+    changes = records.select(*keys, "status", "delay", F.inline(F.array(
+        *[F.struct(day.alias("day"), F.lit(sign).alias("sign")) for day, sign in moments]))).where(F.col("day").isNotNull())
+    sign = F.col("sign")
+    counted = {"flights": sign, "timed": F.when(F.col("delay").isNotNull(), sign), "delay": sign * F.col("delay"),
+               "cancelled": F.when(F.col("status") == "cancelled", sign), "on_time": F.when(F.col("status") == "on_time", sign)}
+    daily = changes.groupBy(*keys, "day").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(n) for n, c in counted.items()])
+    so_far = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select(*keys, F.col("day").alias("departure_date"), *[F.sum(n).over(so_far).alias(n) for n in counted])
+
+
+def flight_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per flight, the record of its origin and its route as known when its departure day began.
+
+    Neither flights of that day nor records landed later take part, so a model
+    trained on these columns sees nothing that scoring would not have.
+    """
+    departed, landed = F.to_date("departure_time"), utc_date("ingested_at")
+    records = Tables(spark, root).flights.select(
+        "flight_id", "ingested_at", "origin", "destination", "via_airport", departed.alias("departure_date"),
+        time_bucket_of_hour(F.hour("departure_time")).alias("time_bucket"), norm_text("status").alias("status"),
+        nan_to_null("actual_delay_mins").alias("delay"), F.date_add(F.greatest(departed, landed), 1).alias("known_from"))
+    later = Window.partitionBy("flight_id").orderBy("ingested_at").rowsBetween(1, Window.unboundedFollowing)
+    records = overwrite_table(records.select("*", F.min("known_from").over(later).alias("known_until"),
+                                             (F.count(F.lit(1)).over(later) == 0).alias("latest")).drop("ingested_at"),
+                              run_dir(spark, "flight_history"))
+    by_origin, by_route = ["origin", "time_bucket"], ["origin", "destination", "via_airport"]
+    flights, mean = F.col("flights"), safe_div("delay", "timed")
+    origins = _totals_known(records, by_origin).select(
+        *by_origin, "departure_date", flights.alias("origin_flights"), mean.alias("origin_avg_delay"),
+        safe_div("cancelled", "flights").alias("origin_cancellation_rate"))
+    routes = _totals_known(records.where(F.col("via_airport").isNotNull()), by_route).select(
+        *by_route, "departure_date", flights.alias("route_flights"), mean.alias("route_avg_delay"),
+        safe_div("on_time", "flights").alias("route_on_time_rate"))
+    return (records.where("latest").select("flight_id", *by_origin, "destination", "via_airport", "departure_date")
+            .join(origins, [*by_origin, "departure_date"], "left").join(routes, [*by_route, "departure_date"], "left")
+            .select("flight_id", "time_bucket", "origin_flights", "origin_avg_delay", "origin_cancellation_rate",
+                    "route_flights", "route_avg_delay", "route_on_time_rate"))

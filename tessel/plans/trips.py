@@ -9,10 +9,10 @@ only values that reach the driver; every per-trip result is computed by Spark.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessel.functions.columns import norm_text, utc_instant, week_start_utc
+from tessel.functions.columns import nan_to_null, norm_text, safe_div, utc_date, utc_instant, week_start_utc
 from tessel.operators import metrics
 from tessel.operators.ordering import positions
 from tessel.sources.tables import Tables, trips_distinct
@@ -404,3 +404,56 @@ def density_cluster(spark: SparkSession, root: str, min_cluster_size: int = 15,
         eps = math.sqrt(2 * min_cluster_size / (math.pi * density))
     out = dbscan(z, cols, eps, min_points=min_cluster_size, min_cluster_size=min_cluster_size)
     return out.select(F.col("id").alias("trip_id"), "cluster")
+
+
+# ---------------------------------------------------------------- customers and conditions
+
+def dissatisfaction_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Suggestions ignored, trips rerouted and change of use per customer and month, months without trips included."""
+    trips = _trips(spark, root).select("customer_id", "customer_accepted", "rerouted",
+                                       F.trunc(utc_date("started_at"), "month").alias("_from"))
+    counts = trips.groupBy("customer_id", "_from").agg(
+        F.count(F.lit(1)).alias("trips"), F.count_if(~F.col("customer_accepted")).alias("ignored"),
+        F.count_if("rerouted").alias("rerouted"), F.count("customer_accepted").alias("answered"))
+    last = trips.agg(F.max("_from").alias("_last"))
+    following = F.lead("_from").over(Window.partitionBy("customer_id").orderBy("_from"))
+    months = counts.crossJoin(last).withColumn("_to", F.coalesce(F.add_months(following, -1), F.col("_last"))).withColumn(
+        "month", F.explode(F.sequence("_from", "_to", F.expr("INTERVAL 1 MONTH"))))
+    active = F.col("month") == F.col("_from")
+    filled = months.select("customer_id", "month", *[F.when(active, F.col(c)).otherwise(0).alias(c)
+                                                     for c in ("trips", "ignored", "rerouted", "answered")])
+    before = F.lag("trips").over(Window.partitionBy("customer_id").orderBy("month"))
+    return filled.select("customer_id", "month", "trips", "ignored", "rerouted", safe_div("ignored", "answered").alias("ignored_share"),
+                         (F.col("trips") - before).alias("trips_change"))
+
+
+# Mean absolute error in minutes that the trip model had when it was released.
+BASELINE_MAE = 4.2
+
+
+def label_coverage(spark: SparkSession, root: str, recent_from: str = CUTOFF, baseline_mae: float = BASELINE_MAE,
+                   degradation: float = 1.2, min_fresh_labels: int = 100) -> DataFrame:
+    """Per served condition, its share before and since ``recent_from``, the recent error, and whether outcomes suffice to retrain.
+
+    A condition is a feature with one of its values; traffic density counts in tenths.
+    """
+    served = F.col("features")
+    conditions = F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), value.alias("value")) for name, value in (
+        ("weather", norm_text(served["weather"])), ("time_of_day", norm_text(served["time_of_day"])),
+        ("road_incidents", served["road_incidents"].cast("string")),
+        ("traffic_density", F.floor(nan_to_null(served["traffic_density"]) * 10).cast("string")))]))
+    predictions = Tables(spark, root).trip_predictions
+    recent = F.col("predicted_at") >= utc_instant(recent_from)
+    outcomes = _trips(spark, root).where((F.col("actual_eta") > 0) & ~F.isnan("actual_eta")).select("trip_id", "actual_eta")
+    # Predictions without a trip stay out of the join, where their null ids would meet in one task.
+    errors = (predictions.where(recent).join(outcomes, "trip_id")
+              .select(F.lit(0).alias("old"), F.lit(0).alias("new"), F.abs(F.col("predicted_eta_mins") - F.col("actual_eta")).alias("error"), conditions))
+    seen = predictions.select((~recent).cast("int").alias("old"), recent.cast("int").alias("new"), F.lit(None).cast("double").alias("error"), conditions)
+    totals = predictions.agg(F.count_if(~recent).alias("_old"), F.count_if(recent).alias("_new"))
+    mae, fresh = F.col("recent_mae"), F.col("fresh_labels")
+    return (seen.unionByName(errors).groupBy("feature", "value")
+            .agg(F.sum("old").alias("old"), F.sum("new").alias("new"), F.count("error").alias("fresh_labels"), F.avg("error").alias("recent_mae"))
+            .crossJoin(totals)
+            .select("feature", "value", safe_div("old", "_old").alias("reference_share"), safe_div("new", "_new").alias("recent_share"),
+                    "fresh_labels", "recent_mae", F.when(mae.isNull() | (mae <= degradation * baseline_mae), "monitor")
+                    .when(fresh >= min_fresh_labels, "retrain").otherwise("collect_data").alias("action")))
