@@ -97,24 +97,25 @@ def psi_from_counts(baseline: DataFrame, p_counts: DataFrame, keys: list[str], b
 def ks_two_sample(baseline: DataFrame, production: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Two-sample Kolmogorov-Smirnov statistic and asymptotic p-value per (keys..., feature).
 
-    Counts per distinct value on each side are merged and walked in value
-    order with exact running sums computed range by range, so no feature's
-    values meet in one task; ties step together.
+    Between two production values only the baseline's share grows, so the
+    largest gap lies at a production value or just below one. The baseline
+    shares there are looked up once for all groups. Running sums are computed
+    range by range, so no feature's values meet in one task.
     Columns: keys..., feature, baseline_n, production_n, ks_statistic, ks_p.
     """
     keys = keys or []
     p_vals = production.groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("pc"))
     p_tot = p_vals.groupBy(*keys, "feature").agg(F.sum("pc").alias("production_n"))
-    b_vals = baseline.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("bc"))
-    b_tot = b_vals.groupBy("feature").agg(F.sum("bc").alias("baseline_n"))
-    # Every production group sees every baseline value: the baseline is repeated per group key.
-    groups = p_tot.select(*keys, "feature")
-    b_per_group = groups.join(b_vals, "feature")
-    merged = (b_per_group.join(p_vals, [*keys, "feature", "value"], "full_outer")
-              .select(*keys, "feature", "value", F.coalesce("bc", F.lit(0)).alias("bc"), F.coalesce("pc", F.lit(0)).alias("pc")))
-    walked = (running_sums(merged, [*keys, "feature"], ["value"], {"bc": "_cb", "pc": "_cp"})
-              .join(p_tot, [*keys, "feature"]).join(b_tot, "feature")
-              .withColumn("gap", F.abs(F.col("_cb") / F.col("baseline_n") - F.col("_cp") / F.col("production_n"))))
+    b_tot = baseline.groupBy("feature").agg(F.count(F.lit(1)).alias("baseline_n"))
+    either = (baseline.select("feature", "value", F.lit(1).alias("n")).unionByName(production.select("feature", "value", F.lit(0).alias("n")))
+              .groupBy("feature", "value").agg(F.sum("n").alias("bc")))
+    shares = running_sums(either, ["feature"], ["value"], {"bc": "_cb"})
+    walked = (running_sums(p_vals, [*keys, "feature"], ["value"], {"pc": "_cp"})
+              .join(shares, ["feature", "value"]).join(p_tot, [*keys, "feature"]).join(b_tot, "feature"))
+    b_n, p_n = F.col("baseline_n"), F.col("production_n")
+    walked = walked.withColumn("gap", F.greatest(
+        F.abs(F.col("_cb") / b_n - F.col("_cp") / p_n),
+        F.abs((F.col("_cb") - F.col("bc")) / b_n - (F.col("_cp") - F.col("pc")) / p_n)))
     stat = walked.groupBy(*keys, "feature", "baseline_n", "production_n").agg(F.max("gap").alias("ks_statistic"))
     n, m = F.col("baseline_n").cast("double"), F.col("production_n").cast("double")
     x = F.sqrt(n * m / (n + m)) * F.col("ks_statistic")
