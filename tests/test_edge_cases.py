@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tessel.functions.columns import utc_instant
 from tessel.operators.metrics import threshold_sweep
 from tessel.operators.transforms import category_bins
-from tessel.plans import fraud_stats, models, monitoring, trips
+from tessel.plans import diagnostics, fraud_stats, models, monitoring, trips
 from tessel.sources.requests import parse_requests
+from tessel.sources.tables import read_table, trips_distinct
 from tessel.streaming import events
 
 
@@ -98,3 +100,11 @@ def test_threshold_sweep_counts_scores_above_each_threshold(spark):
 
 def test_bins_follow_the_widest_category(spark):
     assert category_bins(spark.range(200).select(F.col("id").cast("string").alias("city")), ["city"]) == 202
+
+
+def test_fresh_labels_are_counted_per_feature(spark, root):
+    fresh = {r.feature: r.fresh_labels for r in diagnostics.drift_diagnosis(spark, root).collect()}
+    recent = trips_distinct(read_table(spark, root, "trips")).where(
+        F.col("actual_eta").isNotNull() & (F.col("started_at") >= utc_instant(diagnostics.PRODUCTION_START)))
+    counts = recent.agg(*[F.count(f).alias(f) for f in fresh]).first().asDict()
+    assert fresh == counts and len(set(counts.values())) > 1
