@@ -12,6 +12,8 @@ the sink as a DataFrame, which makes a stream comparable with its batch form.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -69,10 +71,16 @@ def run_available(stream: DataFrame, sink: str, checkpoint: str, mode: str = "ap
     q.awaitTermination()
 
 
-def run_upserts(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update") -> None:
-    """Drain an aggregating stream; each micro-batch's updated rows are appended with their batch id."""
+def run_upserts(stream: DataFrame, sink: str, checkpoint: str, mode: str = "update",
+                after: Callable[[int], None] | None = None) -> None:
+    """Drain an aggregating stream; each micro-batch's updated rows are appended with their batch id.
+
+    ``after`` is called with the batch id once its rows are written.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(sink)
+        if after:
+            after(batch_id)
 
     q = (stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -144,15 +152,18 @@ def stream_sliding_drift(spark: SparkSession, root: str, baseline_end: str = "20
                          bins: int = 10, out: str | None = None) -> DataFrame:
     """PSI of streamed traffic density in seven-day windows sliding daily, against a fixed baseline period.
 
-    The stream keeps per (window, bin) counts in its state; the watermark closes
-    windows and drops state 12 hours of event time after their end.
+    The stream keeps per (window, bin) counts in its state. Once the watermark
+    has passed a window's end, its result is appended to ``windows`` under
+    ``out``; windows still open when the input is drained are added on return.
     """
     out = out or run_dir(spark, "sliding_drift")
     path = f"{root}/feature_events.parquet"
-    baseline = (spark.read.schema(EVENT_SCHEMA).parquet(path).where(F.col("event_type") == "traffic_update")
-                .dropDuplicates(["event_id"]).where(F.col("event_time") < utc_instant(baseline_end))
-                .select(F.lit("density").alias("feature"), F.from_json("payload", TRAFFIC_SCHEMA)["density"].alias("value"))
-                .where(F.col("value").isNotNull()))
+    baseline_path = f"{run_dir(spark, 'drift_baseline')}/values"
+    (spark.read.schema(EVENT_SCHEMA).parquet(path).where(F.col("event_type") == "traffic_update")
+     .dropDuplicates(["event_id"]).where(F.col("event_time") < utc_instant(baseline_end))
+     .select(F.lit("density").alias("feature"), F.from_json("payload", TRAFFIC_SCHEMA)["density"].alias("value"))
+     .where(F.col("value").isNotNull()).write.parquet(baseline_path))
+    baseline = spark.read.parquet(baseline_path)
     bounds = drift.histogram_bounds(baseline, bins).collect()
     vals = _traffic_values(read_events(spark, path), lateness).where(
         F.col("density").isNotNull() & (F.col("event_time") >= utc_instant(baseline_end)))
@@ -161,16 +172,31 @@ def stream_sliding_drift(spark: SparkSession, root: str, baseline_end: str = "20
         binned = vals.withColumn("bin", drift.equal_width_bin(F.col("density"), F.lit(lo), F.lit(hi), bins))
     else:
         binned = vals.withColumn("bin", F.lit(None).cast("int"))
-    counts = binned.groupBy(F.window("event_time", "7 days", "1 day").alias("w"), "bin").agg(F.count(F.lit(1)).alias("n"))
-    run_upserts(counts, f"{out}/counts", f"{out}/checkpoint")
-    rows = latest_upserts(spark, f"{out}/counts", ["w", "bin"])
-    expanded = rows.select(F.col("w.start").alias("window_start"), "bin", "n")
-    prod = expanded.select("window_start", F.lit("density").alias("feature"), "bin", "n")
-    psi = drift.psi_from_counts(baseline, prod, ["window_start"], bins)
-    windows = prod.groupBy("window_start").agg(F.sum("n").alias("n_rows"))
-    return (windows.join(psi.select("window_start", "psi"), "window_start", "left")
-            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 7 DAYS")).alias("window_end"),
-                    F.col("n_rows").cast("long"), "psi", drift_status("psi").alias("status")))
+    counts = binned.groupBy(F.window("event_time", "7 days", "1 day").alias("w"), "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.max("event_time").alias("last_event"))
+
+    def results() -> DataFrame:
+        prod = latest_upserts(spark, f"{out}/counts", ["w", "bin"]).select(
+            F.col("w.start").alias("window_start"), F.lit("density").alias("feature"), "bin", "n")
+        psi = drift.psi_from_counts(baseline, prod, ["window_start"], bins)
+        windows = prod.groupBy("window_start").agg(F.sum("n").alias("n_rows"))
+        return (windows.join(psi.select("window_start", "psi"), "window_start", "left")
+                .select("window_start", (F.col("window_start") + F.expr("INTERVAL 7 DAYS")).alias("window_end"),
+                        F.col("n_rows").cast("long"), "psi", drift_status("psi").alias("status")))
+
+    def write_closed(batch_id: int) -> None:
+        # Spark drops late rows by the watermark of the batch before, so a window is final one batch after it.
+        def watermark(before: int) -> F.Column:
+            return F.max(F.when(F.col("_batch") < before, F.col("last_event"))) - F.expr(f"INTERVAL {lateness}")
+
+        marks = spark.read.parquet(f"{out}/counts").agg(watermark(batch_id).alias("now"), watermark(batch_id - 1).alias("earlier"))
+        newly = (F.col("window_end") <= F.col("now")) & (F.col("earlier").isNull() | (F.col("window_end") > F.col("earlier")))
+        closed = results().crossJoin(marks).where(newly).drop("now", "earlier")
+        closed.withColumn("_batch", F.lit(batch_id)).write.mode("append").parquet(f"{out}/windows")
+
+    run_upserts(counts, f"{out}/counts", f"{out}/checkpoint", after=write_closed)
+    closed = latest_upserts(spark, f"{out}/windows", ["window_start"])
+    return closed.unionByName(results().join(closed, "window_start", "left_anti"))
 
 
 def stream_hourly_spikes(spark: SparkSession, root: str, baseline_end: str = "2024-02-01", lateness: str = "12 hours",
