@@ -16,6 +16,8 @@ from tessel.llm.repeats import cut_repeats
 
 # Milder than the mixing default: every document stays, so small domains can only grow.
 TEMPER = 0.9
+# Shorter repeats, such as set phrases and titles, are part of normal text.
+PASSAGE_WORDS = 51
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,8 +33,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Texts without later copies of long passages; documents of which nothing remains go."""
-    cut = cut_repeats(docs, characters=True)
+    """Texts without later copies of passages of over 50 words; documents of which nothing remains go."""
+    cut = cut_repeats(docs, characters=True, words=PASSAGE_WORDS)
     changed, text = F.size("spans") > 0, F.col("kept").cast("string")
     return (cut.where(~changed | (F.octet_length("kept") > 0))
             .withColumns({"text": F.when(changed, text).otherwise(F.col("text")),

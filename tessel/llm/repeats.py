@@ -25,6 +25,8 @@ from tessel.llm.common import bytes_of, mix, read, saved, text_blocks
 
 SPAN = 400
 GRAM, BLOCK = 32, 16
+# Bytes that stand for a word when passages are measured in words, 7 hash bits in each.
+WORD_CODE = 6
 
 STEP = 0x9E3779B97F4A7C15
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(STEP))
@@ -176,14 +178,39 @@ def _identified(documents: DataFrame) -> DataFrame:
     return documents.withColumn("copy", F.xxhash64(F.coalesce("text", F.lit(""))))
 
 
-def repeated_ranges(documents: DataFrame, span: int = SPAN, keep_first: bool = True) -> DataFrame:
+def words_of(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of every word of some texts.
+
+    White space parts words. Chinese and Japanese have none, so each of their characters is a word.
+    """
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    # These bytes begin the characters from U+3000 to U+9FFF, which take three bytes.
+    alone = np.flatnonzero((data >= 0xE3) & (data <= 0xE9))
+    border = np.append(blank, True)
+    border[np.concatenate([offsets, alone, alone + 3])] = True
+    border[1:] |= blank
+    starts, borders = np.flatnonzero(border[:-1] & ~blank), np.flatnonzero(border)
+    return starts, borders[np.searchsorted(borders, starts, side="right")]
+
+
+def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with every word replaced by a code of its hash, and nothing between words."""
+    for batch in text_blocks(batches):
+        data, offsets = bytes_of(batch)
+        starts, ends = words_of(data, offsets)
+        codes = (StringHashes(data).of(starts, ends)[:, None] >> np.arange(0, 7 * WORD_CODE, 7, dtype=np.uint64) & np.uint64(127)).astype(np.uint8)
+        bounds = (np.searchsorted(starts, offsets) * WORD_CODE).astype(np.int32)
+        text = pa.StringArray.from_buffers(batch.num_rows, pa.py_buffer(bounds), pa.py_buffer(codes.tobytes()))
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ID), text], names=[*ID, "text"])
+
+
+def repeated_ranges(texts: DataFrame, span: int = SPAN, keep_first: bool = True) -> DataFrame:
     """Byte ranges covered by strings of ``span`` bytes that also start elsewhere in the corpus.
 
-    Returns ``doc_id``, ``copy`` (a hash of the text) and ``ranges``, a list of
+    ``texts`` has ``doc_id``, ``copy`` and ``text``. Returns ``doc_id``, ``copy`` (a hash of the text) and ``ranges``, a list of
     (``start``, ``end``) that may overlap, for documents that have any. With
     ``keep_first``, the earliest copy by ``doc_id`` and place is left out.
     """
-    texts = _identified(documents).select(*ID, "text")
     runs = settle(saved(texts.mapInArrow(_runs(span), RUN_SCHEMA), "repeats"))
     listed = runs.where("open").groupBy(*ID).agg(F.collect_set(F.struct("at", "starts", "gram_at")).alias("runs"))
     near = saved(texts.join(listed, ID).mapInArrow(
@@ -217,17 +244,23 @@ def whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def cut_repeats(documents: DataFrame, span: int = SPAN, keep_first: bool = True, characters: bool = False) -> DataFrame:
+def cut_repeats(documents: DataFrame, span: int = SPAN, keep_first: bool = True, characters: bool = False,
+                words: int | None = None) -> DataFrame:
     """Add ``spans``, the removed byte ranges, and ``kept``, the remaining bytes, to documents with ``doc_id`` and ``text``.
 
     One row out per row in. Strings are judged on the input, not on what is
     left, and never reach across documents. With ``characters``, no UTF-8
     character is cut apart, so ``kept`` is text again. Null and short texts have no spans.
+    With ``words``, strings of that many whole words are compared instead of
+    ``span`` bytes, whatever white space parts them.
     Of equal rows, each counts as a copy of the other, and ``keep_first`` keeps
     them all. Input columns named ``spans``, ``kept`` or ``copy`` are replaced.
     """
     documents = documents.drop("spans", "kept", "copy")
-    ranges = repeated_ranges(documents, span, keep_first)
+    texts = _identified(documents).select(*ID, "text")
+    if words:
+        texts, span = texts.mapInArrow(_coded, f"{ID_SCHEMA}, text string"), words * WORD_CODE
+    ranges = repeated_ranges(texts, span, keep_first)
     joined = _identified(documents).join(ranges, ID, "left").drop("copy")
     pair = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     names = documents.columns
@@ -242,6 +275,9 @@ def cut_repeats(documents: DataFrame, span: int = SPAN, keep_first: bool = True,
             for i in range(batch.num_rows):
                 text = data[offsets[i]:offsets[i + 1]].tobytes()
                 gone = merged(*(v[bounds[i]:bounds[i + 1]] for v in values)) if valid[i] else []
+                if words and gone:
+                    first, end = words_of(data[offsets[i]:offsets[i + 1]], np.zeros(1, np.int64))
+                    gone = [(int(first[-(-a // WORD_CODE)]), int(end[b // WORD_CODE - 1])) for a, b in gone]
                 if characters:
                     gone = [whole_characters(text, a, b) for a, b in gone]
                 spans.append([{"start": a, "end": b} for a, b in gone])

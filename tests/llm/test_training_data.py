@@ -196,6 +196,19 @@ def test_repeats_equal_brute_force(spark):
     assert shared in first[0] and len(first[1]) < 100 and other in first[2] and other not in first[3]
 
 
+def test_passages_of_over_50_words_are_kept_once(spark, small_root):
+    rng = np.random.default_rng(9)
+    words = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 4)) for _ in range(n))
+    long, short, other, han = words(51), words(30), words(30), "".join(map(chr, rng.integers(0x4E00, 0x9000, 60)))
+    texts = [f"{words(9)} {long} {words(5)}", f"{words(7)}\n{long.replace(' ', '  ', 3)}\n{words(8)}", f"{words(5)} {short} {words(4)}", f"{other} {words(6)}",
+             f"{words(3)} {short} {other} {words(2)}", f"{words(4)} {han}", f"é{han} {words(4)}", f"{words(2)} {long[5:]} {words(2)}"]
+    rows = docs(spark, texts).drop("copy").withColumn("n_chars", F.length("text").cast("long"))
+    found = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, rows, small_root).collect()}
+    # Two neighbouring passages of 30 words, each repeated elsewhere, are no repeated passage of 60.
+    assert [found[i] == t for i, t in enumerate(texts)] == [True, False, True, True, True, True, False, True]
+    assert found[1].split() == texts[1].split()[:7] + texts[1].split()[-8:] and found[6] == "é" + texts[6][61:]
+
+
 def test_shards_are_near_equal_and_keep_equal_texts_together(spark):
     rng = np.random.default_rng(7)
     texts = [prose(rng, int(n)) for n in rng.integers(1, 60, 1500)]
