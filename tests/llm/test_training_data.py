@@ -172,6 +172,27 @@ def test_near_copies_and_exact_similarity(spark):
     assert near_copies.near_copies(docs(spark, ODD).limit(0)).count() == 0
 
 
+def test_related_texts_meet_whichever_leads_their_band_group(spark):
+    rng = np.random.default_rng(10)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    family, texts = [word() for _ in range(300)], []
+    for _ in range(30):
+        pair = family[:264] + [word() for _ in range(36)]
+        texts += [" ".join(pair[:-n] + [word() for _ in range(n)]) for n in (12, 13)]
+    bands, slots = 6, 2
+    keys = near_copies.band_keys(near_copies.signatures(*near_copies.bags(texts), len(texts), bands * slots), bands, slots)
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if (keys[i] == keys[j]).any()]
+    alike = near_copies.similarity([texts[i] for i, _ in pairs], [texts[j] for _, j in pairs]) >= 0.8
+    want = list(range(len(texts)))
+    for (i, j), same in zip(pairs, alike):
+        if same:
+            low, high = sorted((want[i], want[j]))
+            want = [low if c == high else c for c in want]
+    assert 20 < sum(alike) < len(pairs) / 4
+    found = {r.doc_id: r["class"] for r in near_copies.near_copies(docs(spark, texts), bands=bands, band_slots=slots).collect()}
+    assert [found[i] for i in range(len(texts))] == want
+
+
 def brute_force(texts, span):
     texts = [(t or "").encode() for t in texts]
     strings = Counter(t[i:i + span] for t in texts for i in range(len(t) - span + 1))
