@@ -27,7 +27,7 @@ LETTERS = re.compile(r"[^\W\d_]{1,32}")
 HIDDEN = 16
 LABELLED_DOCS = 2000
 STEPS, BATCH, RATE = 1000, 256, 0.02
-# Longer words are not learned from, which keeps training batches narrow.
+# Longer words are learned from in parts, which keeps training batches narrow.
 TRAINED_BYTES = 16
 # Words whose result a task remembers; beyond them it starts afresh.
 REMEMBERED = 400_000
@@ -41,6 +41,19 @@ def pieces(text: str) -> list[str]:
     return LETTERS.findall(text.lower())
 
 
+def parts(word: str, most: int = TRAINED_BYTES) -> list[str]:
+    """A word in parts of about equal size and at most ``most`` bytes, cut between characters."""
+    raw, found = word.encode(), []
+    size = -(-len(raw) // -(-len(raw) // most))
+    while raw:
+        end = min(size, len(raw))
+        while end < len(raw) and raw[end] & 0xC0 == 0x80:
+            end -= 1
+        found.append(raw[:end].decode())
+        raw = raw[end:]
+    return found
+
+
 def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Byte codes, padded with 0, and lengths."""
     raw = [w.encode() for w in words]
@@ -194,7 +207,7 @@ def train_network(documents: DataFrame, labelled_docs: int = LABELLED_DOCS) -> B
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(words, pa.string())], names=["doc_id", "lang", "words"])
 
     rows = texts.mapInArrow(distinct_words, "doc_id long, lang string, words string").toPandas().sort_values(["doc_id", "words"])
-    pairs = [(w, lang) for lang, words in zip(rows.lang, rows.words) for w in words.split() if len(w.encode()) <= TRAINED_BYTES]
+    pairs = [(part, lang) for lang, words in zip(rows.lang, rows.words) for w in words.split() for part in parts(w)]
     if not pairs:
         return None
     languages = sorted({lang for _, lang in pairs})

@@ -138,6 +138,18 @@ def test_language_and_quality_of_odd_texts(spark, odd):
     assert len(scores) == len(ODD) and all(0 <= r.score <= 1 for r in scores)
 
 
+def test_long_letter_runs_are_learnt(spark):
+    rng = np.random.default_rng(11)
+    # Made-up text without spaces, in runs of 8 to 20 characters.
+    run = lambda: "".join(map(chr, rng.integers(0x4E00, 0x4F00, rng.integers(8, 20))))
+    texts = ["。".join(run() for _ in range(20)) if i % 2 else prose(rng, 30) for i in range(40)]
+    learnt = docs(spark, texts, lang=["en", "zh"] * 20)
+    found = language.identify(learnt, language.train_network(learnt))
+    assert found.where("lang = lang_pred").count() == 40
+    cut = language.parts("aé" * 9)
+    assert "".join(cut) == "aé" * 9 and max(len(p.encode()) for p in cut) <= 16
+
+
 def test_network_gradients_match_differences():
     network = language.ByteGru(["a", "b"])
     network.w = [w.astype(np.float64) for w in network.w]
