@@ -13,13 +13,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.llm.common import read, saved, text_blocks
 from tessel.llm.latent import LatentSpace, labelled_weights, pair_weights
 
 LABELLED_DOCS = 4000
+# Documents of a rare domain that are learnt from before any others, if it has so many.
+LEAST_PER_DOMAIN = 20
 # Flattens the natural domain shares: 1 keeps them, 0 makes all domains equal.
 TEMPER = 0.7
 
@@ -79,6 +81,20 @@ def fit_steps(members: DataFrame, targets: np.ndarray, natural: np.ndarray, leas
         steps, distance = np.vstack([steps, off]), now
 
 
+def sample_domains(documents: DataFrame, label: str, limit: int) -> DataFrame:
+    """Ids and labels of ``limit`` labelled documents, or one of each domain if there are more domains.
+
+    The first documents of every domain by a hash of the id come first, then the first of all.
+    """
+    labelled = documents.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", label)
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    of_each = labelled.withColumn("_place", F.row_number().over(Window.partitionBy(label).orderBy(*order))).where(F.col("_place") <= LEAST_PER_DOMAIN)
+    of_all = labelled.orderBy(*order).limit(limit).withColumn("_place", F.lit(LEAST_PER_DOMAIN + 1))
+    picked = saved(of_each.union(of_all).groupBy("doc_id", label).agg(F.min("_place").alias("_place")), "mixing")
+    domains = picked.where("_place = 1").count()
+    return picked.orderBy("_place", *order).limit(max(limit, domains)).drop("_place")
+
+
 def mix_domains(documents: DataFrame, label: str = "lang", weights: dict[str, float] | None = None, temper: float = TEMPER,
                 least_rate: float = 0.0, labelled_docs: int = LABELLED_DOCS) -> DataFrame:
     """Rates for documents with ``doc_id``, ``text`` and a partly filled domain column ``label``.
@@ -89,11 +105,12 @@ def mix_domains(documents: DataFrame, label: str = "lang", weights: dict[str, fl
     hold on average). ``weights`` are the wanted token shares; by default the
     natural ones, flattened by ``temper``. The token total stays as it is, or
     grows just enough for ``least_rate``. At most ``labelled_docs`` labelled
-    documents are learnt from; without any, every rate is 1 and the domain null.
+    documents are learnt from, some of every domain; without any, every rate is 1 and the domain null.
     Null and empty texts have no tokens. Other columns are ignored.
     """
     spark = documents.sparkSession
-    known, labels = labelled_weights(documents, documents, label, labelled_docs)
+    sample = saved(sample_domains(documents, label, labelled_docs), "mixing")
+    known, labels = labelled_weights(documents, sample, label, sample.count())
     if not labels:
         return documents.select("doc_id", F.lit(None).cast("string").alias("domain"), F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / 4).alias("tokens"),
                                 F.lit(1.0).alias("rate"), F.lit(1).alias("copies"))

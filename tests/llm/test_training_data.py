@@ -268,6 +268,17 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mix_domains(rows.withColumn("lang", F.lit(None).cast("string"))).where("rate != 1").count() == 0
 
 
+def test_mixing_knows_domains_too_rare_for_the_sample(spark):
+    rng = np.random.default_rng(12)
+    last = {r.id for r in spark.range(300).orderBy(F.xxhash64("id").desc()).limit(6).collect()}
+    langs = ["de" if i in last else "en" for i in range(300)]
+    rows = docs(spark, [prose(rng, 60, x) for x in langs], lang=langs)
+    found = mixing.mix_domains(rows, weights={"en": 3, "de": 1}, labelled_docs=60).toPandas()
+    assert set(found.doc_id[found.domain == "de"]) == last
+    totals = (found.tokens * found.rate).groupby(found.domain).sum()
+    assert abs(totals["en"] / totals["de"] / 3 - 1) < 0.1
+
+
 def test_numbers_have_no_gap(spark):
     rows = saved(spark.range(5000).selectExpr("id", "id % 3 = 0 as side"), "test-numbers")
     found = numbered(rows, "side", ["id"], "n").groupBy("side").agg(F.count_distinct("n").alias("n"), F.max("n").alias("last")).collect()
