@@ -20,8 +20,15 @@ TEMPER = 0.9
 PASSAGE_WORDS = 51
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Documents without an id get one from their text, from 2^62 on, so that of equal texts one with an id of its own is kept."""
+    made = F.shiftrightunsigned(F.xxhash64(F.coalesce("text", F.lit(""))), 2) + F.lit(1 << 62)
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the labelled ones vote to be of good quality."""
+    """Documents that the labelled ones vote to be of good quality, all with an id."""
+    docs = with_ids(docs)
     labels = read(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
     return score_quality(docs, labels).where(F.col("score") >= KEEP_FROM).select(docs.columns)
 

@@ -285,6 +285,15 @@ def test_numbers_have_no_gap(spark):
     assert all(r.n == r.last + 1 for r in found)
 
 
+def test_documents_without_an_id_stay(spark, small_root):
+    good = spark.read.parquet(f"{small_root}/documents.parquet").join(spark.read.parquet(f"{small_root}/labels.parquet").where("quality = 1"), "doc_id", "left_semi")
+    rows = saved(good.dropDuplicates(["text"]).orderBy("doc_id").limit(20).withColumn("doc_id", F.when(F.col("doc_id") % 2 == 0, F.col("doc_id"))), "test-pipeline")
+    kept = saved(corpus_pipeline.keep_good(spark, rows, small_root), "test-pipeline")
+    once = corpus_pipeline.keep_one_copy(spark, kept.union(kept), small_root)
+    assert kept.where("doc_id >= 1L << 62").count() > 0 and kept.where("doc_id is null").count() == 0
+    assert once.count() == kept.select("doc_id").distinct().count()
+
+
 def test_pipeline_stages_keep_the_columns_of_documents(spark, odd_root):
     rows = documents = spark.read.parquet(f"{odd_root}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
