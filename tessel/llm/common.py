@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.session import run_dir
@@ -47,6 +47,24 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str, buckets:
     return dealt.join(starts, [group, "_bucket"]).withColumn(name, place + F.col("_start")).drop("_bucket", "_start")
 
 
+def ordered(rows: DataFrame, group: str, order: list[Column | str], name: str, total: str | None = None) -> DataFrame:
+    """Number the rows of each group from 0 in ascending ``order``, and count each group's rows as ``total``.
+
+    Rows are dealt to sorted ranges, so a large group is spread over many
+    tasks; only the ranges' sizes are added up. ``rows`` must be a written
+    table, whose row order then breaks ties, and ``group`` must not be null.
+    """
+    dealt = saved(rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(group, *order, "_row")
+                  .sortWithinPartitions(group, *order, "_row").drop("_row").withColumn("_at", F.monotonically_increasing_id())
+                  .withColumn("_range", F.spark_partition_id()), "ordered")
+    of_group, earlier = Window.partitionBy(group), Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = (dealt.groupBy(group, "_range").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+              .select(group, "_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+                      F.sum("_n").over(of_group).alias(total or "_total")))
+    return (dealt.join(ranges, [group, "_range"]).withColumn(name, F.col("_at") + F.col("_shift"))
+            .drop("_range", "_at", "_shift", "_total"))
+
+
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slice record batches so that each slice holds about ``limit`` bytes of text at most."""
     for batch in batches:
@@ -65,8 +83,8 @@ def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
 
 
 def bytes_of(batch: pa.RecordBatch, column: str = "text") -> tuple[np.ndarray, np.ndarray]:
-    """All text bytes of a batch end to end, and the offsets of its rows (one more than rows)."""
-    col = pc.fill_null(batch.column(column), "").cast(pa.large_binary())
+    """All bytes of a text or binary column end to end, and the offsets of its rows (one more than rows)."""
+    col = pc.fill_null(batch.column(column).cast(pa.large_binary()), b"")
     offsets = np.frombuffer(col.buffers()[1], dtype=np.int64)[col.offset:col.offset + len(col) + 1]
     data = np.frombuffer(col.buffers()[2] or b"", dtype=np.uint8)[offsets[0]:offsets[-1]]
     return data, offsets - offsets[0]
