@@ -12,78 +12,14 @@ from __future__ import annotations
 
 import math
 import os
-import re
-import zlib
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
 
-from tessel.llm.common import numbered, read, saved, text_blocks, texts_of
+from tessel.llm.common import read, saved
+from tessel.llm.windows import cut_documents, place_pieces
 
 WINDOW = 2048
-# A space before a word always starts a token, so texts may be tokenised word by word.
-WORD_START = re.compile(r"(?= \S)")
-# Distinct words whose ids a task remembers; beyond them it starts afresh.
-REMEMBERED = 1_000_000
-
-
-class WordTokens:
-    """Token ids of whole texts, tokenising each distinct word once."""
-
-    def __init__(self, tokenizer: Tokenizer, end_id: int):
-        self.tokenizer, self.end = tokenizer, np.array([end_id], np.uint32)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known, self.ids, self.starts = {}, np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of each text and the end id."""
-        split = [WORD_START.split(t) for t in texts]
-        flat = np.empty(sum(map(len, split)), dtype=object)
-        flat[:] = [w for words in split for w in words]
-        codes, distinct = pd.factorize(flat)
-        if len(self.known) > REMEMBERED:
-            self._forget()
-        new = [w for w in distinct if w not in self.known]
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new)) if found.ids else np.zeros(len(new), np.int64)
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
-        word = np.array([self.known[w] for w in distinct], dtype=np.int64)[codes]
-        starts, sizes = self.starts[word], self.starts[word + 1] - self.starts[word]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
-        bounds = ends[np.concatenate([[0], np.cumsum([len(words) for words in split])])]
-        return [np.concatenate([ids[a:b], self.end]) for a, b in zip(bounds, bounds[1:])]
-
-
-def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
-    """Cut each document into full windows and a remainder.
-
-    Returns ``doc_id``, ``start``, ``length``, ``ids_crc32`` and ``doc_tokens``.
-    A null text counts as empty and leaves the end id alone.
-    """
-    # A worker keeps one copy for all its tasks, with the words it has seen.
-    words = documents.sparkSession.sparkContext.broadcast(WordTokens(Tokenizer.from_file(tokenizer_file), end_id))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in text_blocks(batches):
-            rows = [(doc, at, min(window, len(ids) - at), zlib.crc32(ids[at:at + window].astype("<u4").tobytes()), len(ids))
-                    for doc, ids in zip(batch.column(0).to_pylist(), words.value.encode(texts_of(batch)))
-                    for at in range(0, len(ids), window)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
-                                             names=["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-
-    return documents.select("doc_id", "text").mapInArrow(
-        cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 def combinations(window: int, step: int = 32) -> np.ndarray:
@@ -151,31 +87,6 @@ def plan_windows(histogram: np.ndarray) -> list[tuple[int, list[int]]]:
     return plan
 
 
-class Places:
-    """Where the n-th piece of each length goes."""
-
-    def __init__(self, plan: list[tuple[int, list[int]]]):
-        used: dict[int, int] = {}
-        keys, sequence = [], 0
-        for repeats, lengths in plan:
-            offset = 0
-            for x in lengths:
-                keys.append((x, used.get(x, 0), sequence, offset))
-                used[x] = used.get(x, 0) + repeats
-                offset += x
-            sequence += repeats
-        self.length, self.first, self.sequence, self.offset = (np.array(c, dtype=np.int64) for c in zip(*sorted(keys)))
-
-    def of(self, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lows, highs = np.searchsorted(self.length, length), np.searchsorted(self.length, length, side="right")
-        while (lows + 1 < highs).any():
-            middle = (lows + highs) // 2
-            after = self.first[np.minimum(middle, len(self.first) - 1)] <= number
-            step = lows + 1 < highs
-            lows, highs = np.where(step & after, middle, lows), np.where(step & ~after, middle, highs)
-        return self.sequence[lows] + number - self.first[lows], self.offset[lows]
-
-
 def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
     """Place every token of documents with ``doc_id`` and ``text`` in sequences of at most ``window`` tokens.
 
@@ -185,24 +96,7 @@ def pack(documents: DataFrame, tokenizer_file: str, end_id: int = 1, window: int
     no documents give no pieces. Other columns are ignored.
     """
     pieces = saved(cut_documents(documents, tokenizer_file, end_id, window), "packing")
-    counts = pieces.groupBy("length").count().collect()
-    if not counts:
-        return pieces.selectExpr("*", "0L as sequence_id", "0L as offset")
-    histogram = np.zeros(window + 1, dtype=np.int64)
-    for row in counts:
-        histogram[row["length"]] = row["count"]
-    places = documents.sparkSession.sparkContext.broadcast(Places(plan_windows(histogram)))
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = places.value.of(batch.column("length").to_numpy(), batch.column("number").to_numpy())
-            kept = batch.select(["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, *map(pa.array, at)], names=[*kept.schema.names, "sequence_id", "offset"])
-
-    buckets = max(64, int(histogram.sum()) // 1_000_000)
-    order = ["doc_id", "start", "ids_crc32", "doc_tokens"]
-    return numbered(pieces, "length", order, "number", buckets).mapInArrow(
-        place, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")
+    return place_pieces(pieces, window, plan_windows)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
