@@ -201,10 +201,25 @@ def test_related_texts_meet_whichever_leads_their_band_group(spark):
             low, high = sorted((want[i], want[j]))
             want = [low if c == high else c for c in want]
     assert 20 < sum(alike) < len(pairs) / 4
-    found = {r.doc_id: r["class"] for r in near_copies.near_copies(docs(spark, texts), bands=bands, band_slots=slots).collect()}
+    found = {r.doc_id: r["class"] for r in near_copies.near_copies(docs(spark, texts), bands=bands, band_slots=slots, exhaustive=True).collect()}
     assert [found[i] for i in range(len(texts))] == want
 
 
+def test_close_pairs_are_found_in_a_large_family(spark):
+    """Pairs at a similarity of 0.8 and more among hundreds of related texts below it."""
+    rng = np.random.default_rng(13)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    family, texts = [word() for _ in range(300)], []
+    for _ in range(150):
+        pair = family[:258] + [word() for _ in range(42)]
+        texts += [" ".join(pair[:-n] + [word() for _ in range(n)]) for n in (13, 14)]
+    couples = near_copies.similarity(texts[::2], texts[1::2])
+    others = near_copies.similarity(texts[:-2:2], texts[2::2])
+    assert couples.min() >= 0.8 > others.max() > 0.7
+    found = {r.doc_id: r["class"] for r in near_copies.near_copies(docs(spark, texts)).collect()}
+    assert sum(found[i] == found[i + 1] == i for i in range(0, 300, 2)) >= 0.95 * 150
+
+
 def brute_force(texts, span):
     texts = [(t or "").encode() for t in texts]
     strings = Counter(t[i:i + span] for t in texts for i in range(len(t) - span + 1))
