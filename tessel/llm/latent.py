@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tessel.llm.common import bytes_of, text_blocks
 
 PAIRS = 2048
+# Text weighed at once: each byte takes some 60 bytes of arrays on the way.
+TEXT_BYTES = 1 << 20
 # One more feature than pairs: how many words repeat the word before them.
 WIDTH = PAIRS + 1
 
@@ -78,7 +80,7 @@ def labelled_weights(documents: DataFrame, labelled: DataFrame, label: str, limi
     texts = documents.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", F.col(label).alias("label"))), "doc_id")
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, limit=TEXT_BYTES):
             rows = [row.tobytes() for row in pair_weights(batch).astype(np.float16)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(rows, pa.binary())],
                                              names=["doc_id", "label", "weights"])

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessel.llm.common import read, saved, text_blocks
-from tessel.llm.latent import LatentSpace, labelled_weights, pair_weights
+from tessel.llm.latent import TEXT_BYTES, LatentSpace, labelled_weights, pair_weights
 
 LABELLED_DOCS = 4000
 # Documents of a rare domain that are learnt from before any others, if it has so many.
@@ -118,7 +118,7 @@ def mix_domains(documents: DataFrame, label: str = "lang", weights: dict[str, fl
     model = spark.sparkContext.broadcast(classifier)
 
     def belong(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, limit=TEXT_BYTES):
             shares = model.value.shares(pair_weights(batch))
             lists = pa.ListArray.from_arrays(np.arange(0, shares.size + 1, shares.shape[1], dtype=np.int32), pa.array(shares.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tokens"), lists], names=["doc_id", "tokens", "shares"])

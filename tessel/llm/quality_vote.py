@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tessel.llm.common import read, text_blocks
-from tessel.llm.latent import LatentSpace, labelled_weights, pair_weights
+from tessel.llm.latent import TEXT_BYTES, LatentSpace, labelled_weights, pair_weights
 
 # Bounds the broadcast: 6,000 vectors of 64 floats are 1.5 MB.
 LABELLED_DOCS = 6000
@@ -30,28 +30,28 @@ def vote(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray, neighbours:
     return (weight * labels[near]).sum(axis=1) / weight.sum(axis=1)
 
 
-def score_quality(documents: DataFrame, labelled: DataFrame, labelled_docs: int = LABELLED_DOCS) -> DataFrame:
-    """Add ``score`` (0 to 1, higher is better) to documents with ``doc_id`` and ``text``.
+def score_quality(documents: DataFrame, labelled: DataFrame, labelled_docs: int = LABELLED_DOCS, name: str = "score") -> DataFrame:
+    """Add a score ``name`` (0 to 1, higher is better) to documents with ``doc_id`` and ``text``.
 
     ``labelled`` has ``doc_id`` and ``quality`` (0 or 1, null is ignored); at
     most ``labelled_docs`` of its rows are used. Every document is compared with
     all of them. Null and empty texts are scored like very short texts; without
     any labelled document every score is 0.5. Equal texts get equal scores, and
-    an input column named ``score`` is replaced.
+    an input column of that name is replaced.
     """
-    documents = documents.drop("score")
+    documents = documents.drop(name)
     weights, labels = labelled_weights(documents, labelled, "quality", labelled_docs)
-    schema = StructType([*documents.schema, StructField("score", DoubleType())])
+    schema = StructType([*documents.schema, StructField(name, DoubleType())])
     if not len(labels):
-        return documents.withColumn("score", F.lit(0.5))
+        return documents.withColumn(name, F.lit(0.5))
     space = LatentSpace(weights)
     model = documents.sparkSession.sparkContext.broadcast((space, space.project(weights), np.array(labels, dtype=np.float32)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         space, known, labels = model.value
-        for batch in text_blocks(batches):
+        for batch in text_blocks(batches, limit=TEXT_BYTES):
             found = vote(space.project(pair_weights(batch)), known, labels).astype(np.float64)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.clip(found, 0, 1))], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.clip(found, 0, 1))], names=[*batch.schema.names, name])
 
     return documents.mapInArrow(score, schema)
 

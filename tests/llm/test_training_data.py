@@ -315,3 +315,21 @@ def test_pipeline_stages_keep_the_columns_of_documents(spark, odd_root):
         rows = saved(stage(spark, rows, odd_root), "test-pipeline")
         assert rows.columns == documents.columns and rows.count() > 0
     assert corpus_pipeline.STAGES[-1][1](spark, rows, odd_root).agg(F.sum("length")).first()[0] > 0
+
+
+def test_pipeline_keeps_clashing_columns_and_unlabelled_documents(spark, tmp_path):
+    rng = np.random.default_rng(14)
+    passage = prose(rng, 60)
+    texts = [f"{prose(rng, 40)} {passage} {prose(rng, 9)}" for _ in range(3)]
+    rows = docs(spark, texts, lang=["en"] * 3, source=["web"] * 3).withColumns(
+        {"n_chars": F.length("text").cast("long"), "spans": F.lit("s"), "kept": F.lit("k"), "_quality": F.lit(9)})
+    none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    none.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = rows
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = saved(stage(spark, kept, str(tmp_path)), "test-pipeline")
+        assert kept.columns == rows.columns
+        assert kept.where("score = 'x' and copy = 2 and spans = 's' and kept = 'k' and _quality = 9").select("doc_id").distinct().count() == 3
+    assert kept.where(F.contains("text", F.lit(passage))).select("doc_id").distinct().count() == 1
+    rows.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
