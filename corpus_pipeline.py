@@ -27,10 +27,12 @@ def with_ids(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the labelled ones vote to be of good quality, all with an id."""
+    """Documents that the labelled ones vote to be of good quality, all with an id; all documents if none is labelled."""
     docs = with_ids(docs)
     labels = read(spark, sf_dir, "labels").where(~held_out(F.col("doc_id")))
-    return score_quality(docs, labels).where(F.col("score") >= KEEP_FROM).select(docs.columns)
+    if labels.where("quality is not null").isEmpty():
+        return docs
+    return score_quality(docs, labels, name="_quality").where(F.col("_quality") >= KEEP_FROM).select(docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,11 +43,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without later copies of passages of over 50 words; documents of which nothing remains go."""
-    cut = cut_repeats(docs, characters=True, words=PASSAGE_WORDS)
+    # The other columns travel as one, so that none has a name that the search uses.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    cut = cut_repeats(docs.select("doc_id", "text", F.struct(*others).alias("_others")), characters=True, words=PASSAGE_WORDS)
     changed, text = F.size("spans") > 0, F.col("kept").cast("string")
     return (cut.where(~changed | (F.octet_length("kept") > 0))
-            .withColumns({"text": F.when(changed, text).otherwise(F.col("text")),
-                          "n_chars": F.when(changed, F.length(text).cast("long")).otherwise(F.col("n_chars"))})
+            .select("doc_id", F.when(changed, text).otherwise(F.col("text")).alias("text"), changed.alias("_changed"), "_others.*")
+            .withColumn("n_chars", F.when(F.col("_changed"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
             .select(docs.columns))
 
 
@@ -70,6 +74,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Places of all kept documents in token sequences, from the ``documents`` and ``labels`` tables of a folder.
+
+    Every stage starts from the written rows of the one before. Without documents the result is empty.
+    """
     docs = read(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), "corpus-pipeline")
