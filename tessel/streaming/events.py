@@ -12,10 +12,12 @@ the sink as a DataFrame, which makes a stream comparable with its batch form.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from tessel.functions.columns import drift_status, utc_instant
@@ -104,12 +106,53 @@ def stream_route_events(spark: SparkSession, root: str, out: str | None = None)
         "condition", F.col("severity").cast("int"), "updated_at", F.col("ttl_seconds").cast("int"))
 
 
-def stream_latest_features(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+RECORD_SCHEMA = ("feature_key string, updated_us long, event_id long, traffic_density double, incident_count double, condition string, "
+                 "severity double, expires_us long, arrival_us long")
+
+
+def newest_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """One record per key and batch of rows, with the latest arrival of all its rows; it spares busy keys the shuffle."""
+    for rows in batches:
+        rows = rows.sort_values(["updated_us", "event_id"])
+        rows["arrival_us"] = rows.groupby("feature_key", dropna=False)["arrival_us"].transform("max")
+        yield rows.drop_duplicates("feature_key", keep="last")
+
+
+def keep_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Emit a key's record when it is newer than the remembered one, and forget the key once its record has expired."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    rows = pd.concat(batches).drop(columns="arrival_time").sort_values(["updated_us", "event_id"])
+    last = rows.tail(1).assign(arrival_us=rows["arrival_us"].max())
+    if pd.isna(key[0]):
+        # Ignored events only move the clock.
+        yield last
+        return
+    newest = (int(last["updated_us"].iloc[0]), int(last["event_id"].iloc[0]))
+    if not state.exists or newest > state.get:
+        expires = int(last["expires_us"].iloc[0]) // 1000
+        if expires > state.getCurrentWatermarkMs():
+            state.update(newest)
+            state.setTimeoutTimestamp(expires)
+        elif state.exists:
+            state.remove()
+        yield last
+    else:
+        # A call without a new timeout would drop the old one.
+        ttl = int(last["expires_us"].iloc[0]) - newest[0]
+        state.setTimeoutTimestamp(max((state.get[0] + ttl) // 1000, state.getCurrentWatermarkMs() + 1))
+        yield last.assign(feature_key=None)
+
+
+def stream_latest_features(spark: SparkSession, root: str, out: str | None = None, disorder: str = "1 day") -> DataFrame:
     """Online store state: the latest record per key, its expiry and whether it is still live.
 
-    Per-key state is the running maximum of (updated_at, event_id, record), so a
-    late event older than the current record never replaces it and a re-delivered
-    one changes nothing; it lives in the checkpoint across batches and restarts.
+    The stream's clock is the arrival time of events. A key stays in the
+    stream's state until its record has expired by that clock; ``disorder`` is
+    how far landed files may be out of order, and delays this. The table under
+    ``out`` keeps the last record of expired keys, and a late event older than
+    it never replaces it, whether or not the key is still in the state.
     """
     out = out or run_dir(spark, "latest_features")
     events = read_events(spark, f"{root}/feature_events.parquet")
@@ -117,26 +160,26 @@ def stream_latest_features(spark: SparkSession, root: str, out: str | None = Non
     is_t = F.col("event_type") == "traffic_update"
     traffic = F.from_json("payload", TRAFFIC_SCHEMA)
     weather = F.from_json("payload", WEATHER_SCHEMA)
-    record = F.struct(
-        F.col("event_time").alias("updated_at"), "event_id",
-        F.when(is_t, traffic["density"]).alias("traffic_density"), F.when(is_t, traffic["incidents"]).alias("incident_count"),
-        F.when(~is_t, weather["condition"]).alias("condition"), F.when(~is_t, weather["severity"]).alias("severity"),
-        F.when(is_t, 300).otherwise(600).alias("ttl_seconds"))
-    # Ignored event types share a null key: they add nothing but their arrival time, which sets as_of.
-    keyed = events.select(
+    updated = F.unix_micros("event_time")
+    records = events.select(
         F.when(kept, F.concat(F.when(is_t, "traffic:").otherwise("weather:"), F.col("region"))).alias("feature_key"),
-        F.when(kept, record).alias("record"), "arrival_time")
-    latest = keyed.groupBy("feature_key").agg(F.max("record").alias("r"), F.max("arrival_time").alias("last_arrival"))
+        updated.alias("updated_us"), "event_id", F.when(is_t, traffic["density"]).alias("traffic_density"),
+        F.when(is_t, traffic["incidents"]).cast("double").alias("incident_count"), F.when(~is_t, weather["condition"]).alias("condition"),
+        F.when(~is_t, weather["severity"]).cast("double").alias("severity"),
+        (updated + 1_000_000 * F.when(is_t, TTL_SECONDS["traffic_update"]).otherwise(TTL_SECONDS["weather_update"])).alias("expires_us"),
+        F.unix_micros("arrival_time").alias("arrival_us"))
+    latest = (records.mapInPandas(newest_records, RECORD_SCHEMA).withColumn("arrival_time", F.timestamp_micros("arrival_us"))
+              .withWatermark("arrival_time", disorder).groupBy("feature_key")
+              .applyInPandasWithState(keep_newest, RECORD_SCHEMA, "updated_us long, event_id long", "update", "EventTimeTimeout"))
     run_upserts(latest, f"{out}/state", f"{out}/checkpoint")
-    everything = latest_upserts(spark, f"{out}/state", ["feature_key"])
-    as_of = everything.agg(F.max("last_arrival").alias("_as_of"))
-    state = everything.where(F.col("feature_key").isNotNull())
-    expires = F.col("r.updated_at") + F.make_interval(secs=F.col("r.ttl_seconds"))
-    return state.crossJoin(as_of).select(
-        "feature_key", F.col("r.event_id").alias("event_id"), F.col("r.traffic_density").alias("traffic_density"),
-        F.col("r.incident_count").cast("int").alias("incident_count"), F.col("r.condition").alias("condition"),
-        F.col("r.severity").cast("int").alias("severity"), F.col("r.updated_at").alias("updated_at"),
-        expires.alias("expires_at"), (expires > F.col("_as_of")).alias("is_live"))
+    written = spark.read.parquet(f"{out}/state")
+    as_of = written.agg(F.timestamp_micros(F.max("arrival_us")).alias("_as_of"))
+    values = ["updated_us", "event_id", "traffic_density", "incident_count", "condition", "severity", "expires_us"]
+    newest = written.where("feature_key is not null").groupBy("feature_key").agg(F.max(F.struct(*values)).alias("r")).select("feature_key", "r.*")
+    expires = F.timestamp_micros("expires_us")
+    return newest.crossJoin(as_of).select(
+        "feature_key", "event_id", "traffic_density", F.col("incident_count").cast("int"), "condition", F.col("severity").cast("int"),
+        F.timestamp_micros("updated_us").alias("updated_at"), expires.alias("expires_at"), (expires > F.col("_as_of")).alias("is_live"))
 
 
 def _traffic_values(events: DataFrame, lateness: str) -> DataFrame:
