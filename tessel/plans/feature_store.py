@@ -126,6 +126,24 @@ def read_feature_group(spark: SparkSession, group_path: str, versions: list[str]
     return df.select(*OFFLINE_COLUMNS).withColumn("event_date", F.col("event_date").cast("date"))
 
 
+# The first version of the trip features was stored before the peak flag and the ETA error were added.
+FIRST_COLUMNS = ["trip_id", "started_at", "region", "traffic_density", "weather", "road_incidents", "actual_eta", "predicted_eta", "hour_of_day"]
+
+
+def offline_feature_read(spark: SparkSession, root: str, versions: tuple[str, ...] = ("v1", "v2"), start: str = "2023-01-01",
+                         end: str = "2024-09-01", group_path: str | None = None) -> DataFrame:
+    """Chosen versions of the trip feature group over a date range as one table.
+
+    Without ``group_path``, a new group is first filled from the trips, once per version.
+    """
+    if group_path is None:
+        group_path = run_dir(spark, "trip_feature_group")
+        trips = Tables(spark, root).trips
+        write_feature_group(trips, "v1", group_path, columns=FIRST_COLUMNS)
+        write_feature_group(trips, "v2", group_path)
+    return read_feature_group(spark, group_path, list(versions), start, end)
+
+
 # ---------------------------------------------------------------- point-in-time features
 
 TRAFFIC_SCHEMA = StructType([StructField("density", DoubleType()), StructField("incidents", IntegerType())])

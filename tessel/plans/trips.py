@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions.columns import nan_to_null, norm_text, safe_div, utc_date, utc_instant, week_start_utc
 from tessel.operators import metrics
+from tessel.operators.silhouette import mean_silhouette
 from tessel.operators.ordering import positions
 from tessel.sources.tables import Tables, trips_distinct
 
@@ -307,6 +308,11 @@ def cluster_dispersion(spark: SparkSession, root: str) -> DataFrame:
         F.when(k >= 2, (F.col("B") / (k - 1)) / (F.col("Wt") / (F.col("n") - k))).alias("calinski_harabasz"))
 
 
+def silhouette(spark: SparkSession, root: str) -> DataFrame:
+    """Mean silhouette of trips grouped by recorded weather, by traffic density and ETA; null weather is noise."""
+    return mean_silhouette(_weather_clusters(spark, root).where(F.col("cluster").isNotNull()).select("cluster", "x", "y"))
+
+
 def cluster_agreement(spark: SparkSession, root: str) -> DataFrame:
     """ARI, NMI, homogeneity, completeness and V-measure of assumed against recorded trip weather."""
     trips = _trips(spark, root).select("trip_id", F.coalesce("weather", F.lit("\u0000null")).alias("truth"))
