@@ -11,15 +11,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessel.operators import flight_features as ff
-from tessel.operators.transforms import category_bins
-from tessel.plans.congestion_model import MAX_RMSE, MIN_R2, SEED, holdout_metrics, load_version, time_split
+from tessel.operators.boosted import fit_trees, tree_inputs
+from tessel.plans.congestion_model import MAX_RMSE, MIN_R2, holdout_metrics, load_version, time_split
 from tessel.plans.flights import congestion_score, flight_history_features
 from tessel.session import run_dir
 from tessel.sources.sinks import overwrite_table
@@ -28,8 +25,6 @@ from tessel.sources.tables import Tables, clean_flights
 CATEGORICAL = ["origin", "destination", "via_airport", "time_bucket", "aircraft_type", "airline_code"]
 HISTORY = ["origin_flights", "origin_avg_delay", "origin_cancellation_rate", "route_flights", "route_avg_delay", "route_on_time_rate"]
 NUMERICAL = [*HISTORY, "hour", "weekday", "month", "is_weekend"]
-# Stands for a missing number; below every value, so trees can set it apart.
-MISSING = -1000.0
 MONTHS = [date(2024, m, 1) for m in range(7, 13)]
 WINDOW_DAYS = 180
 
@@ -41,22 +36,8 @@ def known_before_departure(spark: SparkSession, root: str) -> DataFrame:
                                F.substring(F.upper(F.trim("flight_number")), 1, 2).alias("airline_code"), "departure_time", *ff.calendar_columns("departure_time"))
     history = flight_history_features(spark, root).select("flight_id", *HISTORY)
     rows = (described.join(history, "flight_id").join(congestion_score(spark, root).select("flight_id", "congestion_score"), "flight_id"))
-    return rows.select("flight_id", "departure_time", *[F.coalesce(c, F.lit("")).alias(c) for c in CATEGORICAL],
-                       *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in NUMERICAL], "congestion_score")
-
-
-def fit_candidate(split: DataFrame, categorical: list[str] = CATEGORICAL, numerical: list[str] = NUMERICAL) -> PipelineModel:
-    """Category codes from train rows and boosted trees that stop on validation rows."""
-    train = split.where("split = 'train'")
-    codes = [StringIndexer(inputCol=c, outputCol=f"{c}_code", handleInvalid="keep") for c in categorical]
-    encoder = Pipeline(stages=[*codes, VectorAssembler(inputCols=[*[f"{c}_code" for c in categorical], *numerical], outputCol="features")]).fit(train)
-    trees = GBTRegressor(featuresCol="features", labelCol="congestion_score", maxIter=20, maxDepth=5, stepSize=0.3, minInstancesPerNode=5, seed=SEED,
-                         maxBins=category_bins(train, categorical) if categorical else 32, validationIndicatorCol="stops", validationTol=1e-4)
-    rows = encoder.transform(split.where("split != 'test'")).withColumn("stops", F.col("split") == "validation")
-    if rows.where("stops").isEmpty():
-        trees = trees.copy()
-        trees.clear(trees.validationIndicatorCol)
-    return PipelineModel(stages=[*encoder.stages, trees.fit(rows)])
+    inputs = tree_inputs({c: F.col(c) for c in CATEGORICAL}, {c: F.col(c) for c in NUMERICAL})
+    return rows.select("flight_id", "departure_time", *inputs, "congestion_score")
 
 
 def is_promoted(candidate: dict | None, live: dict | None) -> bool:
@@ -84,7 +65,7 @@ def roll_out(rows: DataFrame, registry: str, months: list[date] = MONTHS, window
         sizes = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
         test, candidate, current = split.where("split = 'test'"), None, None
         if sizes.get("train") and sizes.get("test"):
-            model = fit_candidate(split, categorical, numerical)
+            model = fit_trees(split, categorical, numerical, "congestion_score")
             model.write().save(f"{registry}/models/{month}")
             candidate = holdout_metrics(model, test)
             current = holdout_metrics(load_version(registry, live), test) if live else None
