@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessel.session import run_dir
 
 # Text handled at once inside a task; long texts make a block of their own.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
