@@ -64,6 +64,8 @@ def fit_steps(members: DataFrame, targets: np.ndarray, natural: np.ndarray, leas
 
     ``members`` has ``tokens`` and ``shares``. Scaling the gradient by the natural totals keeps a step of 1 stable.
     """
+    # One task per core reads the short rows of many files, so that each step adds up few partial sums.
+    members = members.select("tokens", "shares").coalesce(members.sparkSession.sparkContext.defaultParallelism)
     steps, distance = np.zeros((0, len(targets))), np.inf
     while True:
         def total(batches: Iterator[pa.RecordBatch], steps: np.ndarray = steps) -> Iterator[pa.RecordBatch]:
@@ -73,7 +75,7 @@ def fit_steps(members: DataFrame, targets: np.ndarray, natural: np.ndarray, leas
                 sums += (replay(shares, steps, least) * batch.column("tokens").to_numpy()) @ shares
             yield pa.RecordBatch.from_arrays([pa.array(range(len(sums)), pa.int32()), pa.array(sums)], names=["domain", "tokens"])
 
-        rows = members.select("tokens", "shares").mapInArrow(total, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
+        rows = members.mapInArrow(total, "domain int, tokens double").groupBy("domain").agg(F.sum("tokens")).collect()
         off = (np.array([r[1] for r in sorted(rows)]) - targets) / natural
         now = float(np.abs(off).max())
         if now <= close or now > distance * 0.999:
