@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from tessel.functions.columns import drift_status, utc_date, utc_hour, utc_instant
+from tessel.functions.columns import drift_status, nan_to_null, utc_date, utc_hour, utc_instant
 from tessel.operators import drift
 from tessel.operators.ordering import running_max
 from tessel.session import run_dir
@@ -197,6 +197,43 @@ def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
         "weather_condition", F.col("weather_severity").cast("int"), "traffic_event_time", "weather_event_time")
 
 
+STORE_TTL_SECONDS = {"traffic_update": 300, "weather_update": 600}
+
+
+def online_skew(predictions: DataFrame, events: DataFrame) -> DataFrame:
+    """Per region, how often the online store had live traffic and weather when a prediction was made, and how far logged features were off.
+
+    ``predictions`` has ``region``, ``predicted_at``, ``density`` and ``incidents`` as logged. Events and predictions share
+    one time axis per region, with events at their arrival; a running maximum of (event_time, event_id) is then what the
+    store held, and a busy region is spread over many tasks. An event delivered twice changes nothing.
+    """
+    kinds = {kind: f"_{kind}" for kind in STORE_TTL_SECONDS}
+    record = F.struct("event_time", "event_id", nan_to_null("density").alias("density"), "incidents")
+    arrived = events.select("region", F.col("arrival_time").alias("_t"), F.lit(0).alias("_side"),
+                            *[F.when(F.col("event_type") == kind, record).alias(name) for kind, name in kinds.items()])
+    asked = predictions.select("region", F.col("predicted_at").alias("_t"), F.lit(1).alias("_side"), "density", "incidents")
+    held = running_max(arrived.unionByName(asked, allowMissingColumns=True), ["region"], ["_t", "_side"], {name: f"held{name}" for name in kinds.values()})
+    stamped = {kind: F.col(f"held{name}.event_time") for kind, name in kinds.items()}
+    age = {kind: (F.unix_micros("_t") - F.unix_micros(at)) / 1e6 for kind, at in stamped.items()}
+    live = {kind: F.coalesce(age[kind] < ttl, F.lit(False)).cast("double") for kind, ttl in STORE_TTL_SECONDS.items()}
+    traffic = F.col("held_traffic_update")
+    is_live = live["traffic_update"] == 1
+    return held.where("_side = 1").groupBy("region").agg(
+        F.count(F.lit(1)).alias("predictions"), F.avg(live["traffic_update"]).alias("traffic_live_share"),
+        F.avg(live["weather_update"]).alias("weather_live_share"), F.avg(age["traffic_update"]).alias("traffic_age_seconds"),
+        F.avg(F.when(is_live, F.abs(F.col("density") - traffic["density"]))).alias("density_gap"),
+        F.avg(F.when(is_live, F.abs(F.col("incidents") - traffic["incidents"]).cast("double"))).alias("incidents_gap"))
+
+
+def online_feature_skew(spark: SparkSession, root: str) -> DataFrame:
+    """What the online store held when each trip's arrival was predicted, against the features that the model logged."""
+    t = Tables(spark, root)
+    regions = trips_distinct(t.trips.select("trip_id", "region"))
+    logged = t.trip_predictions.select("trip_id", "predicted_at", nan_to_null("features.traffic_density").alias("density"),
+                                       F.col("features.road_incidents").alias("incidents"))
+    return online_skew(logged.join(regions, "trip_id"), parsed_events(t.feature_events).where("region is not null"))
+
+
 # ---------------------------------------------------------------- rolling drift
 
 def rolling_drift(spark: SparkSession, root: str, baseline_end: str = "2024-03-01", window_days: int = 7) -> DataFrame:
