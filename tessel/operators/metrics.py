@@ -8,6 +8,8 @@ the whole table runs in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,21 +42,21 @@ def imbalance_metrics(df: DataFrame, y: str = "y", pred: str = "pred") -> DataFr
                     ratio(fn, fn + tp).alias("fnr"))
 
 
-def score_counts(df: DataFrame, y: str, score: str) -> DataFrame:
+def score_counts(df: DataFrame, y: str, score: str, groups: Sequence[str] = ()) -> DataFrame:
     """Positives and negatives per distinct score."""
-    return df.groupBy(F.col(score).alias("score")).agg(
+    return df.groupBy(*groups, F.col(score).alias("score")).agg(
         F.count_if(F.col(y) == 1).alias("pos"), F.count_if(F.col(y) != 1).alias("neg"))
 
 
-def roc_auc(df: DataFrame, y: str = "y", score: str = "p") -> DataFrame:
-    """AUC as the share of (positive, negative) pairs ranked right, ties counting one half."""
-    counts = score_counts(df, y, score)
-    walked = running_sums(counts, [], ["score"], {"neg": "_cneg"})
-    per_score = walked.select("pos", "neg", (F.col("_cneg") - F.col("neg")).alias("neg_below"))
-    agg = per_score.agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
-                        F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"))
+def roc_auc(df: DataFrame, y: str = "y", score: str = "p", groups: Sequence[str] = ()) -> DataFrame:
+    """AUC as the share of (positive, negative) pairs ranked right, ties counting one half; one row per group, if any are named."""
+    counts = score_counts(df, y, score, groups)
+    walked = running_sums(counts, list(groups), ["score"], {"neg": "_cneg"})
+    per_score = walked.select(*groups, "pos", "neg", (F.col("_cneg") - F.col("neg")).alias("neg_below"))
+    agg = per_score.groupBy(*groups).agg(F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"),
+                                         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("_wins"))
     pairs = F.col("positives").cast("double") * F.col("negatives")
-    return agg.select(F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
+    return agg.select(*groups, F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
                       F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"),
                       F.when(pairs > 0, F.col("_wins") / pairs).alias("auc"))
 
