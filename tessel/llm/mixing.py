@@ -24,6 +24,9 @@ LABELLED_DOCS = 4000
 LEAST_PER_DOMAIN = 20
 # Flattens the natural domain shares: 1 keeps them, 0 makes all domains equal.
 TEMPER = 0.7
+# Extra tokens where documents have a least rate. Documents of mixed membership carry tokens of the largest domain along
+# when others grow; a total without room for them puts the targets out of reach, and steps then creep towards them.
+ROOM = 0.02
 
 
 class DomainClassifier:
@@ -59,6 +62,12 @@ def replay(shares: np.ndarray, steps: np.ndarray, least: float) -> np.ndarray:
     return rate
 
 
+def token_targets(natural: np.ndarray, wanted: np.ndarray, least: float) -> np.ndarray:
+    """Tokens per domain in the ``wanted`` shares: as many as found in all, or enough for every document's ``least`` rate."""
+    needed = (natural * least / np.maximum(wanted, 1e-9)).max() * (1 + ROOM)
+    return wanted * max(natural.sum(), needed)
+
+
 def fit_steps(members: DataFrame, targets: np.ndarray, natural: np.ndarray, least: float, close: float = 1e-4) -> np.ndarray:
     """Projected gradient steps until the totals are ``close`` to the targets, or come no closer.
 
@@ -106,7 +115,7 @@ def mix_domains(documents: DataFrame, label: str = "lang", weights: dict[str, fl
     ``copies`` (the rate rounded up or down by a hash of the id, so that totals
     hold on average). ``weights`` are the wanted token shares; by default the
     natural ones, flattened by ``temper``. The token total stays as it is, or
-    grows just enough for ``least_rate``. At most ``labelled_docs`` labelled
+    grows as far as ``least_rate`` needs, and 2 % more. At most ``labelled_docs`` labelled
     documents are learnt from, some of every domain; without any, every rate is 1 and the domain null.
     Null and empty texts have no tokens. Other columns are ignored.
     """
@@ -132,10 +141,7 @@ def mix_domains(documents: DataFrame, label: str = "lang", weights: dict[str, fl
     natural = np.maximum(np.array([x or 0 for x in sums], dtype=float), 1e-9)
     wanted = np.array([weights.get(d, 0.0) for d in domains]) if weights else (natural / natural.sum()) ** temper
     wanted = wanted / wanted.sum()
-    total = natural.sum()
-    if least_rate > 0:
-        total = max(total, (natural * least_rate / np.maximum(wanted, 1e-9)).max())
-    steps = fit_steps(members, wanted * total, natural, least_rate)
+    steps = fit_steps(members, token_targets(natural, wanted, least_rate), natural, least_rate)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array(domains, dtype=object)
