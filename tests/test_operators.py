@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tessel.functions import special
 from tessel.operators import drift, metrics
-from tessel.operators.neighbours import knn
+from tessel.operators.neighbours import cells_around, knn
 from tessel.operators.ordering import positions, running_max, running_sums
 from tessel.operators.stats import exact_quantiles
 
@@ -163,6 +163,25 @@ def test_classification_report_worked_example(spark):
     assert round(rep["macro avg"]["f1"], 4) == 0.8798
 
 
+def test_cells_around_in_five_dimensions(spark):
+    cells = np.random.default_rng(4).integers(-2, 3, (200, 5))
+    own, other = cells[:20], cells[20:]
+    frame = lambda rows, name: spark.createDataFrame(rows.tolist(), ", ".join(f"{name}{i} long" for i in range(5)))
+    found = cells_around(frame(own, "_c"), frame(other, "_n"), 5)
+    want = {(*a, *b) for a in own.tolist() for b in other.tolist() if np.abs(np.subtract(a, b)).max() <= 1}
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
+def test_knn_in_six_dimensions(spark):
+    pts = np.random.default_rng(12).normal(size=(60, 6))
+    names = [f"x{i}" for i in range(6)]
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(pts.tolist())], "id long, " + ", ".join(f"{c} double" for c in names))
+    apart = np.sqrt(((pts[:, None] - pts[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(apart, np.inf)
+    found = {(r["id"], r["rank"]): r["neighbour_id"] for r in knn(df, "id", names, 3).collect()}
+    assert found == {(i, rank + 1): j for i in range(60) for rank, j in enumerate(np.argsort(apart[i])[:3])}
+
+
 @pytest.mark.parametrize("metric", ["euclidean", "manhattan", "cosine"])
 def test_knn_matches_brute_force(spark, metric):
     rng = np.random.default_rng(11)
