@@ -110,6 +110,16 @@ def test_rule_counts(spark, odd):
     assert row.base_failed and not row.kept and len(found) == 10
 
 
+def test_every_labelled_document_takes_part(spark):
+    """The good documents among many labelled ones are found wherever the hash of their ids puts them."""
+    ids = spark.range(21000).withColumnRenamed("id", "doc_id")
+    last = [r.doc_id for r in ids.orderBy(F.xxhash64("doc_id").desc()).limit(900).collect()]
+    labels = ids.withColumn("quality", F.col("doc_id").isin(last).cast("int"))
+    words = F.transform(F.sequence(F.lit(1), F.lit(30)), lambda i: F.conv((F.col("doc_id") * 31 + i * i).cast("string"), 10, 36))
+    found = quality_forest.judge_documents(ids.withColumn("text", F.array_join(words, " ")), labels)
+    assert found.where("oddness is not null").count() == 21000
+
+
 def test_isolation_forest_sets_odd_rows_apart():
     rng = np.random.default_rng(3)
     good, bad = rng.normal(0, 0.02, (2000, 3)), np.array([[0.9, 0, 0], [0, 0.8, 0.1]] * 20)
