@@ -11,9 +11,10 @@ Bands of slots bring likely pairs together; each document of a band group is
 then compared with the group's first document on the whole bags, and confirmed
 links are joined to classes. Where a group still holds several classes, its
 documents are put in the order of further slots, another one for each band, and
-compared with the next few. So the work grows with the size of a group and not
-with its square. On request, further documents lead such groups instead, until
-each is one class or all its pairs of different classes have been compared.
+compared with the next few, which joins most of what belongs together at a cost
+in proportion to the group. Then further documents lead the groups that are
+left, until each is one class or all its pairs of different classes have been
+compared.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SLOTS = 40, 8
 # How many following documents of its band group a document is compared with.
 NEIGHBOURS = 3
+# Documents that lead an unsettled group at first; more of them take fewer turns but settle less between turns.
+FIRST_LEADERS = 32
 
 
 def bags(texts: list[str], size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -172,16 +175,17 @@ def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def near_copies(documents: DataFrame, least: float = SIMILARITY, bands: int = BANDS, band_slots: int = BAND_SLOTS,
-                neighbours: int = NEIGHBOURS, exhaustive: bool = False) -> DataFrame:
+                neighbours: int = NEIGHBOURS, exhaustive: bool = True) -> DataFrame:
     """Group documents with ``doc_id`` and ``text`` whose shingle bags have a similarity of ``least`` or more.
 
     Returns one row per input row: ``doc_id``, ``class`` (the smallest
     ``doc_id`` of the group) and ``links`` (confirmed links of the document's
     text to other texts; pairs already joined through a third text are not
     compared, so they do not count). Equal texts are always one class; null and texts
-    without a word count as equal. ``exhaustive`` compares all pairs of a band
-    group that are not in one class yet, which takes the square of its size for
-    large families of texts just under ``least``. Rows of the same ``doc_id`` share a class. No
+    without a word count as equal. All pairs of a band group that are not in one
+    class yet are compared, which takes the square of its size for large families
+    of texts just under ``least``; without ``exhaustive``, only those with the next
+    ``neighbours`` documents are, and links can be missed. Rows of the same ``doc_id`` share a class. No
     documents give an empty result, and other columns are ignored.
     """
 
@@ -222,18 +226,20 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY, bands: int = BA
     waiting = _unsettled(followers, found)
     if not waiting.isEmpty():
         texts = saved(texts.join(waiting.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"), "near-copies")
+        row = ordered(waiting, "band", ["order", "node"], "place").select("band", "place", "node", "class")
+        after = row.select("band", "place", F.col("node").alias("_node"), F.col("class").alias("_class"))
+        near = [row.withColumn("place", F.col("place") + i).join(after, ["band", "place"]).where("class != _class") for i in range(1, neighbours + 1)]
+        pairs = reduce(DataFrame.union, near).select(F.least("_node", "node").alias("a"), F.greatest("_node", "node").alias("b")).distinct()
+        pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"), "near-copies")
+        more = linked(pairs, texts)
+        if not more.isEmpty():
+            links, found = links.union(more), _joined(found, more)
         if exhaustive:
-            waiting = saved(numbered(waiting.drop("order"), "band", ["node"], "place"), "near-copies")
-        else:
-            row = ordered(waiting, "band", ["order", "node"], "place").select("band", "place", "node", "class")
-            after = row.select("band", "place", F.col("node").alias("_node"), F.col("class").alias("_class"))
-            near = [row.withColumn("place", F.col("place") + i).join(after, ["band", "place"]).where("class != _class") for i in range(1, neighbours + 1)]
-            pairs = reduce(DataFrame.union, near).select(F.least("_node", "node").alias("a"), F.greatest("_node", "node").alias("b")).distinct()
-            more = linked(saved(pairs.join(tried, ["a", "b"], "left_anti"), "near-copies"), texts)
-            if not more.isEmpty():
-                links, found = links.union(more), _joined(found, more)
-    # Each turn has twice as many leaders as the one before, so that large groups take few turns.
-    led, turn = 0, 1
+            tried = tried.union(pairs)
+            waiting = _unsettled(waiting.select("band", "node"), found)
+            waiting = saved(numbered(waiting, "band", ["node"], "place"), "near-copies")
+    # Each turn has four times as many leaders as the one before, so that large groups take few turns.
+    led, turn = 0, FIRST_LEADERS
     while exhaustive and not waiting.isEmpty():
         first = waiting.where(F.col("place") < led + turn).select("band", *[F.col(c).alias(f"_{c}") for c in ("node", "class", "place")])
         pairs = (first.join(waiting, "band").where((F.col("_place") < F.col("place")) & (F.col("_class") != F.col("class")))
@@ -242,7 +248,7 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY, bands: int = BA
         more = linked(pairs, texts)
         if not more.isEmpty():
             links, found = links.union(more), _joined(found, more)
-        led, turn, tried = led + turn, turn * 2, tried.union(pairs)
+        led, turn, tried = led + turn, turn * 4, tried.union(pairs)
         waiting = _unsettled(waiting.where(F.col("place") >= led).drop("class"), found)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     return (member.select("doc_id", "node").join(found, "node", "left").join(degree, "node", "left")

@@ -230,6 +230,24 @@ def test_close_pairs_are_found_in_a_large_family(spark):
     assert sum(found[i] == found[i + 1] == i for i in range(0, 300, 2)) >= 0.95 * 150
 
 
+def test_no_link_between_related_texts_is_missed(spark):
+    """Chains of close texts, each a little off the one before, among many related ones that are not close."""
+    rng = np.random.default_rng(17)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 6))
+    family, texts = [word() for _ in range(300)], []
+    for _ in range(60):
+        pair = family[:264] + [word() for _ in range(36)]
+        texts += [" ".join(pair[:-n] + [word() for _ in range(n)]) for n in (12, 13)]
+    rng.shuffle(texts)
+    bands, slots = 3, 1
+    keys = near_copies.band_keys(near_copies.signatures(*near_copies.bags(texts), len(texts), bands * slots), bands, slots)
+    pairs = [(i, j) for i in range(len(texts)) for j in range(i) if (keys[i] == keys[j]).any()]
+    alike = near_copies.similarity([texts[i] for i, _ in pairs], [texts[j] for _, j in pairs]) >= 0.8
+    close = [pair for pair, same in zip(pairs, alike) if same]
+    found = {r.doc_id: r["class"] for r in near_copies.near_copies(docs(spark, texts), bands=bands, band_slots=slots).collect()}
+    assert len(close) > 40 and all(found[i] == found[j] for i, j in close)
+
+
 def brute_force(texts, span):
     texts = [(t or "").encode() for t in texts]
     strings = Counter(t[i:i + span] for t in texts for i in range(len(t) - span + 1))
