@@ -12,9 +12,10 @@ then compared with the group's first document on the whole bags, and confirmed
 links are joined to classes. Where a group still holds several classes, its
 documents are put in the order of further slots, another one for each band, and
 compared with the next few, which joins most of what belongs together at a cost
-in proportion to the group. Then further documents lead the groups that are
-left, until each is one class or all its pairs of different classes have been
-compared.
+in proportion to the group. In groups that are still not one class, all documents
+are compared with each other: they are dealt to blocks, and a task counts the
+shingles that the texts of two blocks share as one matrix product, so that no
+pair of documents becomes a row.
 """
 
 from __future__ import annotations
@@ -28,15 +29,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessel.llm.common import mix, numbered, ordered, read, saved, text_blocks, texts_of
+from tessel.llm.common import mix, ordered, read, saved, text_blocks, texts_of
 
 WORDS, SIMILARITY = 5, 0.8
 # A pair at similarity 0.8 misses all bands once in 1,600 times, at 0.85 once in 300,000.
 BANDS, BAND_SLOTS = 40, 8
 # How many following documents of its band group a document is compared with.
 NEIGHBOURS = 3
-# Documents that lead an unsettled group at first; more of them take fewer turns but settle less between turns.
-FIRST_LEADERS = 32
+# Texts and shingles of a block; a task holds two blocks of a group at a time.
+BLOCK_TEXTS, BLOCK_SHINGLES = 1000, 2_000_000
 
 
 def bags(texts: list[str], size: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -174,6 +175,86 @@ def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
     return saved(found.union(alone).join(over, "class", "left").select("node", F.coalesce("over", "class").alias("class")), "near-copies")
 
 
+def shared_shingles(of: np.ndarray, shingles: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` texts share, from the text number and the shingle of every entry; no text may list one twice."""
+    order = np.lexsort((of, shingles))
+    of, shingles = of[order], shingles[order]
+    first = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+    held = np.diff(np.append(first, len(shingles)))
+    code, often = np.repeat(np.arange(len(first)), held), np.repeat(held > max(n // 32, 1), held)
+    # Rare shingles: every entry with the next, the second next, ... of the same shingle.
+    rare, rare_code, out = of[~often], code[~often], np.zeros((n, n), np.float32)
+    for step in range(1, max(n // 32, 1)):
+        same = np.flatnonzero(rare_code[step:] == rare_code[:-step])
+        if not len(same):
+            break
+        np.add.at(out, (rare[same], rare[same + step]), 1)
+    out += out.T
+    _, column = np.unique(code[often], return_inverse=True)
+    for lo in range(0, column.max(initial=-1) + 1, 1024):
+        part = (column >= lo) & (column < lo + 1024)
+        has = np.zeros((n, 1024), np.float32)
+        has[of[often][part], column[part] - lo] = 1
+        out += has @ has.T
+    return out
+
+
+def spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """As few links of a symmetric matrix as join all that it joins."""
+    out, left = [], alike.any(axis=1)
+    while left.any():
+        ends = [int(left.argmax())]
+        left[ends] = False
+        while ends:
+            a = ends.pop()
+            reached = np.flatnonzero(alike[a] & left)
+            left[reached] = False
+            out += [(a, int(b)) for b in reached]
+            ends += reached.tolist()
+    return out
+
+
+def links_within(members: DataFrame, texts: DataFrame, least: float, settled: int) -> DataFrame:
+    """Links (``a``, ``b``) that join all classes of each band group between which any two documents are alike.
+
+    ``members`` are ``band``, ``node`` and ``class``; groups of up to ``settled`` members are left out.
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_blocks(batches):
+            rows, shingles, counts = bags(texts_of(batch))
+            # A shingle's second, third, ... occurrence counts as another shingle.
+            nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+            listed = np.where(nth > 0, mix(np.repeat(shingles, counts) + nth.astype(np.uint64)), np.repeat(shingles, counts))
+            sizes = np.bincount(rows, weights=counts, minlength=batch.num_rows).astype(np.int64)
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sizes), pa.ListArray.from_arrays(ends, pa.array(listed.view(np.int64)))],
+                                             names=["node", "size", "bag"])
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        node, group = (block.column(c).to_numpy() for c in ("node", "class"))
+        size, n = block.column("size").to_numpy().astype(float), len(node)
+        shared = shared_shingles(np.repeat(np.arange(n), size.astype(np.int64)), block.column("bag").combine_chunks().flatten().to_numpy(), n)
+        alike = shared / (size[:, None] + size - shared) >= least
+        a, b = np.array(spanning_links(alike & (group[:, None] != group)), np.int64).reshape(-1, 2).T
+        return pa.table({"a": np.minimum(node[a], node[b]), "b": np.maximum(node[a], node[b])})
+
+    nodes = members.select("node").distinct()
+    listed = saved(texts.withColumnRenamed("doc_id", "node").join(nodes, "node").select("node", "text").distinct()
+                   .mapInArrow(list_shingles, "node long, size long, bag array<long>"), "near-copies")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES))
+    groups = (members.join(listed.select("node", "size"), "node").groupBy("band").agg(F.count("*").alias("_n"), blocks.alias("_blocks"))
+              .where(F.col("_n") > settled))
+    # Each block meets every other one; two blocks together also compare the texts within each.
+    others = F.when(F.col("_blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
+        F.filter(F.sequence(F.lit(0).cast("long"), F.col("_blocks") - 1), lambda x: x != F.col("_own")))
+    dealt = (members.join(groups, "band").withColumn("_own", F.pmod(F.xxhash64("node"), "_blocks"))
+             .select("band", "node", "class", "_own", F.explode(others).alias("_other"))
+             .select("band", "node", "class", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")))
+    return saved(dealt.join(listed, "node").groupBy("band", "_low", "_high").applyInArrow(compare, "a long, b long").distinct(), "near-copies")
+
+
 def near_copies(documents: DataFrame, least: float = SIMILARITY, bands: int = BANDS, band_slots: int = BAND_SLOTS,
                 neighbours: int = NEIGHBOURS, exhaustive: bool = True) -> DataFrame:
     """Group documents with ``doc_id`` and ``text`` whose shingle bags have a similarity of ``least`` or more.
@@ -182,10 +263,9 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY, bands: int = BA
     ``doc_id`` of the group) and ``links`` (confirmed links of the document's
     text to other texts; pairs already joined through a third text are not
     compared, so they do not count). Equal texts are always one class; null and texts
-    without a word count as equal. All pairs of a band group that are not in one
-    class yet are compared, which takes the square of its size for large families
-    of texts just under ``least``; without ``exhaustive``, only those with the next
-    ``neighbours`` documents are, and links can be missed. Rows of the same ``doc_id`` share a class. No
+    without a word count as equal. All documents of a band group that is not one
+    class yet are compared with each other; without ``exhaustive``, each only with the
+    next ``neighbours``, and links can be missed. Rows of the same ``doc_id`` share a class. No
     documents give an empty result, and other columns are ignored.
     """
 
@@ -234,22 +314,12 @@ def near_copies(documents: DataFrame, least: float = SIMILARITY, bands: int = BA
         more = linked(pairs, texts)
         if not more.isEmpty():
             links, found = links.union(more), _joined(found, more)
-        if exhaustive:
-            tried = tried.union(pairs)
-            waiting = _unsettled(waiting.select("band", "node"), found)
-            waiting = saved(numbered(waiting, "band", ["node"], "place"), "near-copies")
-    # Each turn has four times as many leaders as the one before, so that large groups take few turns.
-    led, turn = 0, FIRST_LEADERS
-    while exhaustive and not waiting.isEmpty():
-        first = waiting.where(F.col("place") < led + turn).select("band", *[F.col(c).alias(f"_{c}") for c in ("node", "class", "place")])
-        pairs = (first.join(waiting, "band").where((F.col("_place") < F.col("place")) & (F.col("_class") != F.col("class")))
-                 .select(F.least("_node", "node").alias("a"), F.greatest("_node", "node").alias("b")).distinct())
-        pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"), "near-copies")
-        more = linked(pairs, texts)
-        if not more.isEmpty():
-            links, found = links.union(more), _joined(found, more)
-        led, turn, tried = led + turn, turn * 4, tried.union(pairs)
-        waiting = _unsettled(waiting.where(F.col("place") >= led).drop("class"), found)
+        # The next few documents are all there are in groups of up to one more.
+        waiting = _unsettled(waiting.select("band", "node").distinct(), found)
+        if exhaustive and not waiting.isEmpty():
+            more = links_within(waiting, texts, least, neighbours + 1)
+            if not more.isEmpty():
+                links, found = links.union(more), _joined(found, more)
     degree = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
     return (member.select("doc_id", "node").join(found, "node", "left").join(degree, "node", "left")
             .select("doc_id", F.coalesce("class", "node").alias("class"), F.coalesce("links", F.lit(0)).alias("links")))

@@ -361,3 +361,19 @@ def test_pipeline_keeps_clashing_columns_and_unlabelled_documents(spark, tmp_pat
     assert kept.where(F.contains("text", F.lit(passage))).select("doc_id").distinct().count() == 1
     rows.limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_all_texts_of_a_group_are_compared_across_blocks(spark, monkeypatch):
+    """Links are found in one pass over blocks of texts, also where a text lists a shingle more than once."""
+    monkeypatch.setattr(near_copies, "BLOCK_TEXTS", 30)
+    rng = np.random.default_rng(17)
+    family = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(50):
+        own = family[:130] + [f"own{i}x{j}" for j in range(20)]
+        texts += [" ".join([*own, *["again"] * 9]), " ".join([*own[:-2], "x", "y", *["again"] * int(rng.integers(7, 10))])]
+    members = spark.createDataFrame([(1, i, i) for i in range(100)], "band long, node long, class long")
+    found = {tuple(r) for r in near_copies.links_within(members, docs(spark, texts).select("doc_id", "text"), 0.85, 4).collect()}
+    pairs = [(i, j) for j in range(100) for i in range(j)]
+    alike = near_copies.similarity([texts[i] for i, _ in pairs], [texts[j] for _, j in pairs]) >= 0.85
+    assert found == {p for p, same in zip(pairs, alike) if same} == {(i, i + 1) for i in range(0, 100, 2)}
