@@ -264,3 +264,19 @@ def test_multiclass_metrics_closed_form(spark):
     assert math.isclose(got["accuracy"], 2 / 3)
     # Class a: positive 0.90 beats both; class b: 0.51 beats 0.05 and 0.45; class c: 0.10 beats 0.05, loses to 0.20.
     assert math.isclose(got["ovr_auc"], (1.0 + 1.0 + 0.5) / 3)
+
+
+def test_dbscan_joins_crowded_cells_by_inner_points(spark):
+    """Two crowds whose outermost points are too far apart are one cluster through points between these; a third crowd is not."""
+    from tessel.operators.density import cells_within, dbscan
+
+    left = [(0.05, 0.05), (0.05, 0.65), (0.06, 0.04), (0.04, 0.66), (0.66, 0.64), (0.64, 0.03), (0.60, 0.35)]
+    pts = [*left, *[(x + 5, y) for x, y in left], *[(2.2 - x, y) for x, y in left]]
+    df = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(pts)], "id long, x double, y double")
+    xy = np.array(pts)
+    near = np.sqrt(((xy[:, None] - xy) ** 2).sum(axis=2)) <= 1.0
+    reach = np.linalg.matrix_power(near.astype(float), len(pts)) > 0
+    got = {r["id"]: r["cluster"] for r in dbscan(df, ["x", "y"], 1.0, 5).collect()}
+    assert near.sum(axis=1).min() >= 5
+    assert all((got[i] == got[j]) == reach[i, j] for i in range(len(pts)) for j in range(len(pts)))
+    assert len(cells_within(1.0, 0.7, 2)) == 25
