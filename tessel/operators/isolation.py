@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessel.functions.columns import uniform
+from tessel.session import run_dir
+from tessel.sources.sinks import overwrite_table
 
 EULER = 0.5772156649015329
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left int, right int, size long, depth int"
@@ -61,31 +63,38 @@ def grow_tree(pdf: pd.DataFrame, features: list[str], seed: int, max_depth: int)
     return pd.DataFrame(nodes, columns=["tree", "node", "feature", "threshold", "left", "right", "size", "depth"])
 
 
-def path_lengths(x: np.ndarray, nodes: pd.DataFrame) -> np.ndarray:
-    """Mean path length of each row over all trees (leaf depth plus the expected rest below a leaf)."""
-    total = np.zeros(len(x))
-    trees = nodes.groupby("tree")
-    for _, t in trees:
+def tree_tables(nodes: pd.DataFrame) -> list[tuple[np.ndarray, ...]]:
+    """Per tree, by node: feature, threshold, next nodes, and the path length of rows that end there.
+
+    A leaf leads back to itself, so all rows can take the same number of steps. The
+    path length is the leaf's depth plus the expected rest below it.
+    """
+    out = []
+    for _, t in nodes.groupby("tree"):
         t = t.sort_values("node")
-        feat, thr = t["feature"].to_numpy(), t["threshold"].to_numpy()
-        left, right = t["left"].to_numpy(), t["right"].to_numpy()
-        size, depth = t["size"].to_numpy(), t["depth"].to_numpy()
-        cur = np.zeros(len(x), dtype=int)
-        active = feat[cur] >= 0
-        while active.any():
-            rows = np.flatnonzero(active)
-            f = feat[cur[rows]]
-            go_left = x[rows, f] < thr[cur[rows]]
-            cur[rows] = np.where(go_left, left[cur[rows]], right[cur[rows]])
-            active = feat[cur] >= 0
-        total += depth[cur] + np.array([average_path(s) for s in size[cur]])
-    return total / max(trees.ngroups, 1)
+        leaf, own = t["feature"].to_numpy() < 0, t["node"].to_numpy()
+        rest = np.array([average_path(s) for s in t["size"]])
+        out.append((np.where(leaf, 0, t["feature"]), t["threshold"].to_numpy(), np.where(leaf, own, t["left"]), np.where(leaf, own, t["right"]),
+                    t["depth"].to_numpy() + rest, int(t["depth"].max())))
+    return out
+
+
+def path_lengths(x: np.ndarray, trees: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    """Mean path length of each row over all trees."""
+    total, rows = np.zeros(len(x)), np.arange(len(x))
+    for feature, threshold, left, right, length, depth in trees:
+        at = np.zeros(len(x), dtype=int)
+        for _ in range(depth):
+            at = np.where(x[rows, feature[at]] < threshold[at], left[at], right[at])
+        total += length[at]
+    return total / max(len(trees), 1)
 
 
 def isolation_forest(rows: DataFrame, id_col: str, features: list[str], trees: int = 100, sample: int = 256,
                      contamination: float = 0.05, seed: int = 42) -> DataFrame:
     """Per row: decision = threshold - score (higher is more normal) and label -1 for the most anomalous share."""
-    data = rows.select(id_col, *[F.col(c).cast("double").alias(c) for c in features])
+    work = run_dir(rows.sparkSession, "isolation_forest")
+    data = overwrite_table(rows.select(id_col, *[F.col(c).cast("double").alias(c) for c in features]), f"{work}/rows")
     n = data.count()
     keep = min(1.0, 4.0 * sample / max(n, 1))
     # Candidate rows per tree: a hash draw below a generous threshold, then the sample smallest draws.
@@ -98,7 +107,7 @@ def isolation_forest(rows: DataFrame, id_col: str, features: list[str], trees: i
              .applyInPandas(lambda pdf: grow_tree(pdf, features, seed, max_depth), NODE_SCHEMA)
              .toPandas())
     norm = average_path(min(sample, n))
-    bc = rows.sparkSession.sparkContext.broadcast(nodes)
+    bc = rows.sparkSession.sparkContext.broadcast(tree_tables(nodes))
 
     def score(batches):
         table = bc.value
@@ -107,7 +116,8 @@ def isolation_forest(rows: DataFrame, id_col: str, features: list[str], trees: i
             s = np.power(2.0, -path_lengths(x, table) / norm) if len(pdf) else np.array([])
             yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "score": s})
 
-    scored = data.mapInPandas(score, f"{id_col} long, score double")
+    # Written once: the threshold and the decisions read the same scores.
+    scored = overwrite_table(data.mapInPandas(score, f"{id_col} long, score double"), f"{work}/scores")
     threshold = scored.agg(F.percentile_approx("score", 1.0 - contamination, 100000).alias("_t"))
     return (scored.crossJoin(threshold)
             .select(id_col, (F.col("_t") - F.col("score")).alias("decision"))

@@ -280,3 +280,22 @@ def test_dbscan_joins_crowded_cells_by_inner_points(spark):
     assert near.sum(axis=1).min() >= 5
     assert all((got[i] == got[j]) == reach[i, j] for i in range(len(pts)) for j in range(len(pts)))
     assert len(cells_within(1.0, 0.7, 2)) == 25
+
+
+def test_isolation_paths_match_a_walk_down_each_tree():
+    import pandas as pd
+
+    from tessel.operators.isolation import average_path, grow_tree, path_lengths, tree_tables
+
+    x = np.random.default_rng(3).normal(size=(80, 2))
+    nodes = pd.concat([grow_tree(pd.DataFrame(x, columns=["a", "b"]).assign(_tree=t), ["a", "b"], 1, 6) for t in range(3)])
+    want = []
+    for row in x:
+        total = 0.0
+        for _, tree in nodes.groupby("tree"):
+            at = tree.iloc[0]
+            while at["feature"] >= 0:
+                at = tree.iloc[int(at["left"] if row[int(at["feature"])] < at["threshold"] else at["right"])]
+            total += at["depth"] + average_path(at["size"])
+        want.append(total / 3)
+    assert np.allclose(path_lengths(x, tree_tables(nodes)), want)
