@@ -200,3 +200,17 @@ def test_crowded_places_get_small_neighbour_cells(spark):
     np.fill_diagonal(gaps, np.inf)
     want = gaps.argsort(axis=1)[:, :3]
     assert found == {(i, r + 1): want[i, r] for i in range(len(spots)) for r in range(3)}
+
+
+def test_first_trees_of_a_boosted_model_are_the_smaller_model(spark, tmp_path):
+    from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+    from pyspark.ml.linalg import Vectors
+
+    from tessel.plans.models import first_trees
+
+    rows = spark.createDataFrame([(Vectors.dense(i % 7, i % 11), float(i % 7 + i % 11 > 8)) for i in range(200)], ["features", "label"]).cache()
+    boosted = GBTClassifier(maxDepth=2, subsamplingRate=0.8, seed=1)
+    cut, small = first_trees(boosted.copy({boosted.maxIter: 5}).fit(rows), 2), boosted.copy({boosted.maxIter: 2}).fit(rows)
+    cut.save(f"{tmp_path}/model")
+    of = lambda model: [r["probability"] for r in model.transform(rows).collect()]
+    assert cut.getNumTrees == 2 and of(cut) == of(small) == of(GBTClassificationModel.load(f"{tmp_path}/model"))
