@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -272,6 +273,18 @@ def test_repeats_equal_brute_force(spark):
     assert shared in first[0] and len(first[1]) < 100 and other in first[2] and other not in first[3]
 
 
+@pytest.mark.parametrize("words", [False, True])
+def test_repeats_hash_little_text_at_once(monkeypatch, words):
+    rng = np.random.default_rng(10)
+    texts = [prose(rng, 300) for _ in range(400)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(400), "copy": range(400), "text": texts})
+    sizes, hashes = [], repeats.StringHashes
+    monkeypatch.setattr(repeats, "StringHashes", lambda data: sizes.append(len(data)) or hashes(data))
+    found = pa.Table.from_batches(repeats._runs(306, words)(iter([batch])))
+    assert set(found["doc_id"].to_pylist()) == set(range(400))
+    assert sum(map(len, texts)) > 2 * repeats.HASHED_BYTES and max(sizes) < 1.5 * repeats.HASHED_BYTES
+
+
 def test_passages_of_over_50_words_are_kept_once(spark, small_root):
     rng = np.random.default_rng(9)
     words = lambda n: " ".join("".join(rng.choice(list("abcdefgh"), 4)) for _ in range(n))
