@@ -96,6 +96,15 @@ def test_isolation_forest_share(spark, root):
     assert abs(share - 0.05) <= 0.002 + 2 / len(out)
 
 
+def test_synthetic_rows_are_not_gathered_on_the_driver(spark):
+    rows = spark.createDataFrame([(i, int(i % 10 == 0), float(i), float(i % 7)) for i in range(100)], "txn_id long, is_fraud int, x double, y double")
+    made = fraud_models.smote_rows(rows, 2, features=["x", "y"])
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    above = plan[:plan.index("Range (0, 80")].splitlines()[-4:]
+    assert not any("BroadcastExchange" in step for step in above)
+    assert made.where("source = 'synthetic'").count() == 80
+
+
 def test_smote_balances_train_rows(spark, root):
     out = fraud_models.smote(spark, root).groupBy("is_fraud", "source").count().collect()
     counts = {(r["is_fraud"], r["source"]): r["count"] for r in out}
